@@ -76,3 +76,30 @@ def global_rank(df: DataFrame, order: str, out: str, bucket_width: int = SEQ_BUC
     return joined.withColumn(out, (F.col("_before") + F.row_number().over(within)).cast("bigint")).drop(
         "_b", "_before"
     )
+
+
+def running_max(
+    df: DataFrame,
+    keys: list[str],
+    order: str,
+    value: str,
+    out: str,
+    inclusive: bool = True,
+    bucket_width: int = SEQ_BUCKET,
+) -> DataFrame:
+    """Like :func:`running_sum`, with the maximum instead of the sum (null when no row
+    comes before)."""
+    tagged = df.withColumn("_b", _bucket(order, bucket_width))
+    tops = tagged.groupBy(*keys, "_b").agg(F.max(value).alias("_bm"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tops.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_b").alias("_ob"), F.max("_bm").over(before).alias("_before")
+    )
+    on = reduce(
+        lambda a, b: a & b,
+        [tagged[k].eqNullSafe(offsets[f"_k_{k}"]) for k in keys] + [tagged["_b"] == offsets["_ob"]],
+    )
+    joined = tagged.join(offsets, on, "inner").drop(*[f"_k_{k}" for k in keys], "_ob")
+    upto = 0 if inclusive else -1
+    within = Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, upto)
+    return joined.withColumn(out, F.greatest(F.col("_before"), F.max(value).over(within))).drop("_b", "_before")

@@ -55,9 +55,26 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     from one round to the next see planning time grow with every round.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, name)
+    return spark.read.parquet(write_stage(df, name))
+
+
+def write_stage(df: DataFrame, name: str = "stage") -> str:
+    """Write ``df`` as a new Parquet table in the shared work folder; return its path."""
+    path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return path
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow input over the cluster before expensive per-row work.
+
+    A large input already scans as many partitions as there are cores and is left
+    alone; a small one (a single file with one row group reads as one task) is
+    redistributed round-robin so that parsing uses every core."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlekit import schemas
-from settlekit.config import broadcast_if_small, cut_lineage
+from settlekit.config import cut_lineage, write_stage
 from settlekit.operators.prefix import SEQ_BUCKET, running_sum
 
 log = logging.getLogger(__name__)
@@ -69,11 +69,13 @@ def allocate(
     is not yet taken from the stock, but it counts as certainly taken by everything
     after them, which rejects later orders that no longer fit in the same pass.
     """
-    contended = cut_lineage(contended_commodities(demand, stock), "contended")
-    rows = demand.join(broadcast_if_small(contended.select("commodity_id")), "commodity_id", "left_semi")
-    rows = cut_lineage(rows.select("seq", "commodity_id", "demand", F.lit(False).alias("fresh")), "alloc-rows")
-    left = contended
-    decided: list[DataFrame] = []
+    contended = contended_commodities(demand, stock)
+    rows = demand.join(contended, "commodity_id", "inner").select(
+        "seq", "commodity_id", "demand", F.lit(False).alias("fresh"), "stock"
+    )
+    rows = cut_lineage(rows, "alloc-rows")
+    spark = orders.sparkSession
+    round_tables: list[str] = []
     rounds = 0
     while True:
         remaining = rows.filter(~F.col("fresh")).count()
@@ -85,71 +87,75 @@ def allocate(
         log.info("allocation round %d: %d undecided rows", rounds, remaining)
         fresh_demand = F.when(F.col("fresh"), F.col("demand")).otherwise(F.lit(0))
         tagged = rows.withColumn("_b", F.floor(F.col("seq") / F.lit(bucket_width)).cast("bigint"))
+        # Every row of a commodity carries the same stock left.
         per_bucket = tagged.groupBy("commodity_id", "_b").agg(
-            F.sum("demand").alias("_bt"), F.sum(fresh_demand).alias("_bf")
+            F.sum("demand").alias("_bt"), F.sum(fresh_demand).alias("_bf"), F.max("stock").alias("_stock")
         )
         before = Window.partitionBy("commodity_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
         whole = Window.partitionBy("commodity_id")
-        offsets = per_bucket.join(left, "commodity_id").select(
+        offsets = per_bucket.select(
             "commodity_id",
             "_b",
-            "stock",
+            "_stock",
             F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_before"),
             F.coalesce(F.sum("_bf").over(before), F.lit(0)).alias("_before_fresh"),
             F.sum("_bt").over(whole).alias("_open_demand"),
+            F.sum("_bf").over(whole).alias("_fresh_total"),
         )
         upto = Window.partitionBy("commodity_id", "_b").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
         prior = Window.partitionBy("commodity_id", "_b").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
         scored = (
-            tagged.join(offsets, ["commodity_id", "_b"])
+            tagged.drop("stock")
+            .join(offsets, ["commodity_id", "_b"])
             # Demand of every order not yet rejected, up to and including this row.
             .withColumn("_upto", F.col("_before") + F.sum("demand").over(upto))
             # Demand of the orders certainly accepted before this row.
             .withColumn("_taken", F.col("_before_fresh") + F.coalesce(F.sum(fresh_demand).over(prior), F.lit(0)))
-            .withColumn("_pass", (F.col("_upto") <= F.col("stock")).cast("int"))
-            .withColumn("_fail", (F.col("_taken") + F.col("demand") > F.col("stock")).cast("int"))
+            .withColumn("_pass", (F.col("_upto") <= F.col("_stock")).cast("int"))
+            .withColumn("_fail", (F.col("_taken") + F.col("demand") > F.col("_stock")).cast("int"))
         )
         per_order = Window.partitionBy("seq")
         status = F.when(F.col("fresh"), F.lit("F")).otherwise(
             F.when(F.min("_pass").over(per_order) == 1, F.lit("A")).when(F.max("_fail").over(per_order) == 1, F.lit("R"))
         )
-        judged = cut_lineage(
-            scored.select(
-                "seq",
-                "commodity_id",
-                "demand",
-                status.alias("_status"),
-                # A commodity whose open demand fits its stock can fail no one again.
-                (F.col("_open_demand") <= F.col("stock")).alias("_settled"),
-            ),
-            "alloc-round",
-        )
-        decided.append(
-            judged.filter(F.col("_status").isin("A", "R"))
-            .select("seq", (F.col("_status") == "A").alias("accepted"))
-            .dropDuplicates(["seq"])
-        )
-        taken = judged.filter(F.col("_status") == "F").groupBy("commodity_id").agg(F.sum("demand").alias("_taken"))
-        left = cut_lineage(
-            left.join(taken, "commodity_id", "left").select(
-                "commodity_id", (F.col("stock") - F.coalesce(F.col("_taken"), F.lit(0))).alias("stock")
-            ),
-            "alloc-stock",
+        round_tables.append(
+            write_stage(
+                scored.select(
+                    "seq",
+                    "commodity_id",
+                    "demand",
+                    status.alias("_status"),
+                    # A commodity whose open demand fits its stock can fail no one again.
+                    (F.col("_open_demand") <= F.col("_stock")).alias("_settled"),
+                    # Fresh demand leaves the stock once this round has used it.
+                    (F.col("_stock") - F.col("_fresh_total")).alias("stock"),
+                ),
+                "alloc-round",
+            )
         )
+        judged = spark.read.parquet(round_tables[-1])
         rows = judged.filter((F.col("_status").isNull() | (F.col("_status") == "A")) & ~F.col("_settled")).select(
-            "seq", "commodity_id", "demand", F.coalesce(F.col("_status") == "A", F.lit(False)).alias("fresh")
+            "seq",
+            "commodity_id",
+            "demand",
+            F.coalesce(F.col("_status") == "A", F.lit(False)).alias("fresh"),
+            "stock",
         )
     log.info("allocation finished after %d rounds", rounds)
-    spark = orders.sparkSession
-    if decided:
-        verdicts = decided[0]
-        for d in decided[1:]:
-            verdicts = verdicts.unionByName(d)
+    if round_tables:
+        # All rounds' tables in one scan; each decided order appears in one round only.
+        verdicts = (
+            spark.read.parquet(*round_tables)
+            .filter(F.col("_status").isin("A", "R"))
+            .select("seq", (F.col("_status") == "A").alias("accepted"))
+            .dropDuplicates(["seq"])
+        )
     else:
         verdicts = spark.createDataFrame([], "seq bigint, accepted boolean")
-    return orders.select("seq").join(verdicts, "seq", "left").select(
+    decided = orders.select("seq").join(verdicts, "seq", "left").select(
         "seq", F.coalesce(F.col("accepted"), F.lit(True)).alias("accepted")
     )
+    return cut_lineage(decided, "verdicts")
 
 
 def first_failures(lines: DataFrame, accepted_demand: DataFrame, bucket_width: int = SEQ_BUCKET) -> DataFrame:

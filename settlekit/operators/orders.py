@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlekit import schemas
-from settlekit.config import broadcast_if_small
+from settlekit.config import broadcast_if_small, spread
 from settlekit.functions import json_values as J
 
 
@@ -104,7 +104,7 @@ def distinct_records(decoded: DataFrame) -> DataFrame:
 
 
 def decoded_records(requests: DataFrame, topic_partitions: int = schemas.TOPIC_PARTITIONS) -> DataFrame:
-    return distinct_records(decode(requests, topic_partitions))
+    return distinct_records(decode(spread(requests), topic_partitions))
 
 
 DECODE_COLUMNS = ["partition", "offset", "rid", "valid", "user_id", "initiator", "time", "items"]

@@ -285,7 +285,7 @@ def settle(
     )
     demand = cut_lineage(demand)
     stock = demand.select("commodity_id", "stock").dropDuplicates(["commodity_id"])
-    verdicts = cut_lineage(allocate(competing, demand.select("seq", "commodity_id", "demand"), stock, bucket_width))
+    verdicts = allocate(competing, demand.select("seq", "commodity_id", "demand"), stock, bucket_width)
     accepted_seq = verdicts.filter("accepted").select("seq")
     accepted_demand = demand.join(accepted_seq, "seq", "left_semi").select("seq", "commodity_id", "demand")
     examined = cand.join(accepted_seq, "seq", "left_anti").select("seq")
@@ -326,6 +326,7 @@ def settle(
         F.col("_sr.reason").alias("reason"),
         F.when(F.col("_acc").isNotNull(), money.convert(F.col("union_total"), F.col("init_rate"))).alias("_paid"),
     )
+    judged = cut_lineage(judged, "judged")
     numbered = global_rank(
         judged.filter(F.col("status") != schemas.ERROR).select("seq"), "seq", "_rank", bucket_width
     ).select("seq", (F.col("_rank") + F.lit(last_id)).alias("result_id"))

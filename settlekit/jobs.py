@@ -341,3 +341,70 @@ def rate_outages(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_commodities(spark: SparkSession, folder: str) -> DataFrame:
     return lines.approx_top_commodities(_inputs(spark, folder).requests)
+
+
+# Streams (each reads the landed topic as a file stream and runs until it is consumed)
+
+
+def _topic_files(folder: str) -> str:
+    # A file stream watches a folder or a glob; the brace glob names exactly the one
+    # landed table in the input folder.
+    return f"{folder.rstrip('/')}/{{requests.parquet}}"
+
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    from settlekit.config import scratch_path
+
+    base = scratch_path(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def _settlement_stream(spark: SparkSession, folder: str):
+    from settlekit.streaming.settlement import SettlementStream, request_stream, run_to_end
+
+    inp = _inputs(spark, folder)
+    out, checkpoint = _stream_folders(spark, "settlement-stream")
+    stream = SettlementStream(spark, out, inp.commodity, inp.rate_documents, inp.ledger, inp.opening_totals)
+    run_to_end(stream, request_stream(spark, _topic_files(folder)), checkpoint)
+    return stream
+
+
+def stream_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    return _settlement_stream(spark, folder).settled()
+
+
+def stream_state(spark: SparkSession, folder: str) -> DataFrame:
+    return _settlement_stream(spark, folder).state()
+
+
+def stream_intake_windows(spark: SparkSession, folder: str) -> DataFrame:
+    return _settlement_stream(spark, folder).intake_windows()
+
+
+def request_source(spark: SparkSession, folder: str) -> DataFrame:
+    from settlekit.streaming import monitors
+    from settlekit.streaming.settlement import request_stream
+
+    out, checkpoint = _stream_folders(spark, "landed-requests")
+    monitors.finish(monitors.land_requests(request_stream(spark, _topic_files(folder)), out, checkpoint))
+    return spark.read.parquet(out)
+
+
+def stream_decode(spark: SparkSession, folder: str) -> DataFrame:
+    from settlekit.streaming import monitors
+    from settlekit.streaming.settlement import request_stream
+
+    out, checkpoint = _stream_folders(spark, "decoded-stream")
+    monitors.finish(monitors.decode_stream(request_stream(spark, _topic_files(folder)), out, checkpoint))
+    return spark.read.parquet(f"{out}/orders").select(*O.DECODE_COLUMNS)
+
+
+def stream_request_rate(spark: SparkSession, folder: str) -> DataFrame:
+    from settlekit.streaming import monitors
+    from settlekit.streaming.settlement import request_stream
+
+    out, checkpoint = _stream_folders(spark, "request-rate")
+    monitors.finish(
+        monitors.request_rate_stream(request_stream(spark, _topic_files(folder)), out, checkpoint)
+    )
+    return spark.read.parquet(out)

@@ -21,21 +21,21 @@ from settlekit.sources.tables import Inputs, load_inputs
 _SETTLED: dict[tuple, Settlement] = {}
 
 
-def settlement(
-    spark: SparkSession, folder: str, *, with_ledger: bool = True, unknown_commodity: str = "error"
-) -> Settlement:
-    key = (id(spark), folder.rstrip("/"), with_ledger, unknown_commodity)
+def settlement(spark: SparkSession, folder: str, *, unknown_commodity: str = "error") -> Settlement:
+    """Settlement of the folder's inputs against its ledger and stored totals. Which
+    orders are accepted, and what they pay, depends on neither; the variant with
+    unknown commodities rejected reuses the same allocation."""
+    key = (id(spark), folder.rstrip("/"))
     if key not in _SETTLED:
         inp = load_inputs(spark, folder)
-        _SETTLED[key] = settle(
-            inp.requests,
-            inp.commodity,
-            inp.rate_documents,
-            inp.ledger if with_ledger else None,
-            inp.opening_totals if with_ledger else None,
-            unknown_commodity=unknown_commodity,
-        )
-    return _SETTLED[key]
+        _SETTLED[key] = settle(inp.requests, inp.commodity, inp.rate_documents, inp.ledger, inp.opening_totals)
+    base = _SETTLED[key]
+    if unknown_commodity == "error":
+        return base
+    vkey = key + (unknown_commodity,)
+    if vkey not in _SETTLED:
+        _SETTLED[vkey] = base.variant(unknown_commodity=unknown_commodity)
+    return _SETTLED[vkey]
 
 
 def _inputs(spark: SparkSession, folder: str) -> Inputs:
@@ -54,7 +54,8 @@ def settle_orders_reject_unknown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def currency_intake(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.currency_intake(settlement(spark, folder, with_ledger=False))
+    # Accepted orders and their payments do not depend on the ledger or stored totals.
+    return reports.currency_intake(settlement(spark, folder))
 
 
 def order_outcomes(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,9 +22,11 @@ taken by an accepted order that comes *after* an undecided one never wrongly rej
 it: rule 1 left room for every undecided order before the accepted one. Commodities
 whose remaining demand fits their stock can never fail anyone and drop out early.
 
-Each round is a handful of shuffles over the undecided rows only, and the running sums
-are split by seq bucket (:mod:`settlekit.operators.prefix`), so a flash-sale commodity
-named by a large share of all lines is spread over many tasks.
+Each round is a handful of shuffles over the undecided rows only. When a commodity has
+more undecided rows than one task should hold, the round splits the running sums by
+seq bucket (as :mod:`settlekit.operators.prefix` does), so a flash-sale commodity named
+by a large share of all lines is spread over many tasks; otherwise one window partition
+per commodity is used, which needs fewer shuffles.
 """
 
 from __future__ import annotations
@@ -49,12 +51,72 @@ def contended_commodities(demand: DataFrame, stock: DataFrame) -> DataFrame:
     )
 
 
+# A commodity with more undecided rows than this is split into seq buckets for its
+# running sums; below it one task per commodity is cheaper (fewer shuffles).
+HOT_COMMODITY_ROWS = 2_000_000
+
+
+def _score_plain(rows: DataFrame) -> DataFrame:
+    """Running sums per commodity with one window partition per commodity."""
+    fresh_demand = F.when(F.col("fresh"), F.col("demand")).otherwise(F.lit(0))
+    by_c = Window.partitionBy("commodity_id")
+    upto = by_c.orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    prior = by_c.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.select(
+        "seq",
+        "commodity_id",
+        "demand",
+        "fresh",
+        F.col("stock").alias("_stock"),
+        F.sum("demand").over(upto).alias("_upto"),
+        F.coalesce(F.sum(fresh_demand).over(prior), F.lit(0)).alias("_taken"),
+        F.sum("demand").over(by_c).alias("_open_demand"),
+        F.sum(fresh_demand).over(by_c).alias("_fresh_total"),
+        F.count("*").over(by_c).alias("_rows"),
+    )
+
+
+def _score_bucketed(rows: DataFrame, bucket_width: int) -> DataFrame:
+    """The same running sums with each commodity split into seq buckets: a small
+    per-bucket table carries the sums of earlier buckets."""
+    fresh_demand = F.when(F.col("fresh"), F.col("demand")).otherwise(F.lit(0))
+    tagged = rows.withColumn("_b", F.floor(F.col("seq") / F.lit(bucket_width)).cast("bigint"))
+    # Every row of a commodity carries the same stock left.
+    per_bucket = tagged.groupBy("commodity_id", "_b").agg(
+        F.sum("demand").alias("_bt"),
+        F.sum(fresh_demand).alias("_bf"),
+        F.max("stock").alias("_stock"),
+        F.count("*").alias("_bn"),
+    )
+    before = Window.partitionBy("commodity_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("commodity_id")
+    offsets = per_bucket.select(
+        "commodity_id",
+        "_b",
+        "_stock",
+        F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_before"),
+        F.coalesce(F.sum("_bf").over(before), F.lit(0)).alias("_before_fresh"),
+        F.sum("_bt").over(whole).alias("_open_demand"),
+        F.sum("_bf").over(whole).alias("_fresh_total"),
+        F.sum("_bn").over(whole).alias("_rows"),
+    )
+    upto = Window.partitionBy("commodity_id", "_b").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    prior = Window.partitionBy("commodity_id", "_b").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        tagged.drop("stock")
+        .join(offsets, ["commodity_id", "_b"])
+        .withColumn("_upto", F.col("_before") + F.sum("demand").over(upto))
+        .withColumn("_taken", F.col("_before_fresh") + F.coalesce(F.sum(fresh_demand).over(prior), F.lit(0)))
+    )
+
+
 def allocate(
     orders: DataFrame,
     demand: DataFrame,
     stock: DataFrame,
     bucket_width: int = SEQ_BUCKET,
     max_rounds: int | None = None,
+    hot_rows: int = HOT_COMMODITY_ROWS,
 ) -> DataFrame:
     """Decide which orders are accepted.
 
@@ -67,52 +129,37 @@ def allocate(
 
     Orders accepted in one round stay one more round as ``fresh`` rows: their demand
     is not yet taken from the stock, but it counts as certainly taken by everything
-    after them, which rejects later orders that no longer fit in the same pass.
+    after them. Each round writes its rows to the shared work folder, so a lost
+    executor costs at most the current round.
     """
+    spark = orders.sparkSession
     contended = contended_commodities(demand, stock)
     rows = demand.join(contended, "commodity_id", "inner").select(
-        "seq", "commodity_id", "demand", F.lit(False).alias("fresh"), "stock"
+        "seq",
+        "commodity_id",
+        "demand",
+        F.lit(False).alias("fresh"),
+        "stock",
+        F.count("*").over(Window.partitionBy("commodity_id")).alias("_rows"),
     )
     rows = cut_lineage(rows, "alloc-rows")
-    spark = orders.sparkSession
     round_tables: list[str] = []
     rounds = 0
     while True:
-        remaining = rows.filter(~F.col("fresh")).count()
-        if remaining == 0:
+        stats = rows.agg(
+            F.coalesce(F.sum((~F.col("fresh")).cast("long")), F.lit(0)).alias("undecided"),
+            F.coalesce(F.max("_rows"), F.lit(0)).alias("hottest"),
+        ).first()
+        if stats["undecided"] == 0:
             break
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"allocation did not finish within {max_rounds} rounds")
-        log.info("allocation round %d: %d undecided rows", rounds, remaining)
-        fresh_demand = F.when(F.col("fresh"), F.col("demand")).otherwise(F.lit(0))
-        tagged = rows.withColumn("_b", F.floor(F.col("seq") / F.lit(bucket_width)).cast("bigint"))
-        # Every row of a commodity carries the same stock left.
-        per_bucket = tagged.groupBy("commodity_id", "_b").agg(
-            F.sum("demand").alias("_bt"), F.sum(fresh_demand).alias("_bf"), F.max("stock").alias("_stock")
-        )
-        before = Window.partitionBy("commodity_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-        whole = Window.partitionBy("commodity_id")
-        offsets = per_bucket.select(
-            "commodity_id",
-            "_b",
-            "_stock",
-            F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_before"),
-            F.coalesce(F.sum("_bf").over(before), F.lit(0)).alias("_before_fresh"),
-            F.sum("_bt").over(whole).alias("_open_demand"),
-            F.sum("_bf").over(whole).alias("_fresh_total"),
-        )
-        upto = Window.partitionBy("commodity_id", "_b").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-        prior = Window.partitionBy("commodity_id", "_b").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-        scored = (
-            tagged.drop("stock")
-            .join(offsets, ["commodity_id", "_b"])
-            # Demand of every order not yet rejected, up to and including this row.
-            .withColumn("_upto", F.col("_before") + F.sum("demand").over(upto))
-            # Demand of the orders certainly accepted before this row.
-            .withColumn("_taken", F.col("_before_fresh") + F.coalesce(F.sum(fresh_demand).over(prior), F.lit(0)))
-            .withColumn("_pass", (F.col("_upto") <= F.col("_stock")).cast("int"))
-            .withColumn("_fail", (F.col("_taken") + F.col("demand") > F.col("_stock")).cast("int"))
+        log.info("allocation round %d: %d undecided rows, largest commodity %d rows", rounds, stats["undecided"], stats["hottest"])
+        base = rows.drop("_rows")
+        scored = _score_bucketed(base, bucket_width) if stats["hottest"] > hot_rows else _score_plain(base)
+        scored = scored.withColumn("_pass", (F.col("_upto") <= F.col("_stock")).cast("int")).withColumn(
+            "_fail", (F.col("_taken") + F.col("demand") > F.col("_stock")).cast("int")
         )
         per_order = Window.partitionBy("seq")
         status = F.when(F.col("fresh"), F.lit("F")).otherwise(
@@ -129,6 +176,7 @@ def allocate(
                     (F.col("_open_demand") <= F.col("_stock")).alias("_settled"),
                     # Fresh demand leaves the stock once this round has used it.
                     (F.col("_stock") - F.col("_fresh_total")).alias("stock"),
+                    "_rows",
                 ),
                 "alloc-round",
             )
@@ -140,6 +188,7 @@ def allocate(
             "demand",
             F.coalesce(F.col("_status") == "A", F.lit(False)).alias("fresh"),
             "stock",
+            "_rows",
         )
     log.info("allocation finished after %d rounds", rounds)
     if round_tables:

@@ -13,7 +13,10 @@ from settlekit.operators import orders as O
 from settlekit.sources import rates as R
 from settlekit.sources.commodity import commodity_scan
 
-_RATES = [F.col(c) for c in R.RATE_COLUMNS]
+
+
+def _rates() -> list:
+    return [F.col(c) for c in R.RATE_COLUMNS]
 
 
 def _catalogue(commodity: DataFrame) -> DataFrame:
@@ -81,8 +84,8 @@ def _priced_lines(requests: DataFrame, commodity: DataFrame, rate_documents: Dat
         "initiator",
         F.col("_price").alias("price"),
         F.col("_currency").alias("currency"),
-        F.when(usable, R.lookup(F.col("_currency"), *_RATES)).alias("price_rate"),
-        F.when(usable, R.lookup(F.col("initiator"), *_RATES)).alias("initiator_rate"),
+        F.when(usable, R.lookup(F.col("_currency"), *_rates())).alias("price_rate"),
+        F.when(usable, R.lookup(F.col("initiator"), *_rates())).alias("initiator_rate"),
     )
 
 
@@ -122,7 +125,7 @@ def _order_totals(requests: DataFrame, commodity: DataFrame, rate_documents: Dat
         "negative",
         F.coalesce(F.col("_u"), F.lit(0).cast(schemas.AMOUNT)).cast(schemas.AMOUNT).alias("union_total"),
         (F.coalesce(F.col("_complete"), F.lit(1)) == 1).alias("complete"),
-        R.lookup(F.col("initiator"), *_RATES).alias("initiator_rate"),
+        R.lookup(F.col("initiator"), *_rates()).alias("initiator_rate"),
     )
 
 

@@ -23,7 +23,7 @@ stock and add to totals.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +60,8 @@ class Settlement:
     per commodity; ``failures`` the first failing line of each order not accepted.
     """
 
+    cand: DataFrame
+    verdicts: DataFrame
     records: DataFrame
     lines: DataFrame
     accepted_demand: DataFrame
@@ -69,6 +71,15 @@ class Settlement:
     last_id: int
     opening_totals: DataFrame | None
 
+    def variant(self, *, unknown_commodity: str = "error", last_id: int | None = None) -> "Settlement":
+        """The same allocation with other outcome options: neither the handling of an
+        unknown commodity nor the first result id changes which orders take stock."""
+        lid = self.last_id if last_id is None else last_id
+        outcomes = decide_outcomes(
+            self.records, self.cand, self.verdicts, self.failures, lid, unknown_commodity
+        )
+        return replace(self, outcomes=outcomes, last_id=lid)
+
     def settle_orders(self) -> DataFrame:
         return self.outcomes.select(*OUTCOME_COLUMNS)
 
@@ -237,6 +248,72 @@ def price_lines(candidates: DataFrame, commodity: DataFrame) -> DataFrame:
     )
 
 
+def decide_outcomes(
+    records: DataFrame,
+    cand: DataFrame,
+    verdicts: DataFrame,
+    failures: DataFrame,
+    last_id: int,
+    unknown_commodity: str = "error",
+    bucket_width: int = SEQ_BUCKET,
+) -> DataFrame:
+    """Apply the outcome rules to decided orders: status, reason, payment, result id
+    (consecutive from ``last_id + 1`` over accepted and rejected records) and reply."""
+    if unknown_commodity not in ("error", "reject"):
+        raise ValueError("unknown_commodity must be 'error' or 'reject'")
+    judged = (
+        records.select("seq", "partition", "offset", "rid", "timestamp", "user_id", "initiator", "valid", "negative", "usable")
+        .join(cand.select("seq", "init_rate", "union_total"), "seq", "left")
+        .join(verdicts.filter("accepted").select("seq", F.lit(True).alias("_acc")), "seq", "left")
+        .join(failures.select("seq", F.col("kind").alias("_kind")), "seq", "left")
+    )
+    unknown_status = schemas.ERROR if unknown_commodity == "error" else schemas.REJECTED
+    status_reason = (
+        F.when(~F.col("valid"), _outcome(schemas.ERROR, schemas.MALFORMED))
+        .when(F.col("negative"), _outcome(schemas.ERROR, schemas.INVALID_QUANTITY))
+        .when(~F.col("usable"), _outcome(schemas.ERROR, schemas.RATES_UNAVAILABLE))
+        .when(F.col("_acc").isNotNull(), _outcome(schemas.ACCEPTED, None))
+        .when(F.col("_kind") == schemas.UNKNOWN_COMMODITY, _outcome(unknown_status, schemas.UNKNOWN_COMMODITY))
+        .when(F.col("_kind") == schemas.INSUFFICIENT_STOCK, _outcome(schemas.REJECTED, schemas.INSUFFICIENT_STOCK))
+        .when(F.col("init_rate") == 0, _outcome(schemas.ERROR, schemas.UNKNOWN_INITIATOR))
+        .otherwise(F.raise_error(F.lit("settlement left an order undecided")).cast("struct<status:string,reason:string>"))
+    )
+    judged = judged.withColumn("_sr", status_reason).select(
+        "seq",
+        "partition",
+        "offset",
+        "rid",
+        "timestamp",
+        "user_id",
+        "initiator",
+        F.col("_sr.status").alias("status"),
+        F.col("_sr.reason").alias("reason"),
+        F.when(F.col("_acc").isNotNull(), money.convert(F.col("union_total"), F.col("init_rate"))).alias("_paid"),
+    )
+    judged = cut_lineage(judged, "judged")
+    numbered = global_rank(
+        judged.filter(F.col("status") != schemas.ERROR).select("seq"), "seq", "_rank", bucket_width
+    ).select("seq", (F.col("_rank") + F.lit(last_id)).alias("result_id"))
+    outcomes = judged.join(numbered, "seq", "left").select(
+        "seq",
+        "partition",
+        "offset",
+        "rid",
+        "timestamp",
+        "user_id",
+        "initiator",
+        "status",
+        "reason",
+        F.col("result_id").cast("bigint").alias("result_id"),
+        F.when(F.col("status") == schemas.ACCEPTED, F.col("_paid"))
+        .when(F.col("status") == schemas.REJECTED, F.lit(0).cast(schemas.PAID))
+        .cast(schemas.PAID)
+        .alias("paid"),
+        F.when(F.col("result_id").isNotNull(), F.col("result_id").cast("string")).otherwise(F.lit("-1")).alias("reply"),
+    )
+    return cut_lineage(outcomes, "outcomes")
+
+
 def settle(
     requests: DataFrame,
     commodity: DataFrame,
@@ -248,6 +325,7 @@ def settle(
     unknown_commodity: str = "error",
     topic_partitions: int = schemas.TOPIC_PARTITIONS,
     bucket_width: int = SEQ_BUCKET,
+    hot_rows: int | None = None,
 ) -> Settlement:
     """Settle every record of ``requests`` as one-at-a-time processing in ascending
     offset, then partition, would.
@@ -255,7 +333,9 @@ def settle(
     ``ledger`` supplies the last result id (ids continue above it) unless ``last_id``
     is given; ``opening_totals`` the stored per-currency totals. With
     ``unknown_commodity="reject"`` an order whose first failing line names an unknown
-    commodity is rejected (and takes a result id) instead of failing.
+    commodity is rejected (and takes a result id) instead of failing. ``hot_rows``
+    overrides the row count above which a commodity's running sums are split into
+    seq buckets (``bucket_width`` wide).
     """
     if unknown_commodity not in ("error", "reject"):
         raise ValueError("unknown_commodity must be 'error' or 'reject'")
@@ -285,7 +365,8 @@ def settle(
     )
     demand = cut_lineage(demand)
     stock = demand.select("commodity_id", "stock").dropDuplicates(["commodity_id"])
-    verdicts = allocate(competing, demand.select("seq", "commodity_id", "demand"), stock, bucket_width)
+    extra = {} if hot_rows is None else {"hot_rows": hot_rows}
+    verdicts = allocate(competing, demand.select("seq", "commodity_id", "demand"), stock, bucket_width, **extra)
     accepted_seq = verdicts.filter("accepted").select("seq")
     accepted_demand = demand.join(accepted_seq, "seq", "left_semi").select("seq", "commodity_id", "demand")
     examined = cand.join(accepted_seq, "seq", "left_anti").select("seq")
@@ -297,58 +378,10 @@ def settle(
         )
     )
 
-    judged = (
-        records.select("seq", "partition", "offset", "rid", "timestamp", "user_id", "initiator", "valid", "negative", "usable")
-        .join(cand.select("seq", "init_rate", "union_total"), "seq", "left")
-        .join(verdicts.filter("accepted").select("seq", F.lit(True).alias("_acc")), "seq", "left")
-        .join(failures.select("seq", F.col("kind").alias("_kind")), "seq", "left")
-    )
-    unknown_status = schemas.ERROR if unknown_commodity == "error" else schemas.REJECTED
-    status_reason = (
-        F.when(~F.col("valid"), _outcome(schemas.ERROR, schemas.MALFORMED))
-        .when(F.col("negative"), _outcome(schemas.ERROR, schemas.INVALID_QUANTITY))
-        .when(~F.col("usable"), _outcome(schemas.ERROR, schemas.RATES_UNAVAILABLE))
-        .when(F.col("_acc").isNotNull(), _outcome(schemas.ACCEPTED, None))
-        .when(F.col("_kind") == schemas.UNKNOWN_COMMODITY, _outcome(unknown_status, schemas.UNKNOWN_COMMODITY))
-        .when(F.col("_kind") == schemas.INSUFFICIENT_STOCK, _outcome(schemas.REJECTED, schemas.INSUFFICIENT_STOCK))
-        .when(F.col("init_rate") == 0, _outcome(schemas.ERROR, schemas.UNKNOWN_INITIATOR))
-        .otherwise(F.raise_error(F.lit("settlement left an order undecided")).cast("struct<status:string,reason:string>"))
-    )
-    judged = judged.withColumn("_sr", status_reason).select(
-        "seq",
-        "partition",
-        "offset",
-        "rid",
-        "timestamp",
-        "user_id",
-        "initiator",
-        F.col("_sr.status").alias("status"),
-        F.col("_sr.reason").alias("reason"),
-        F.when(F.col("_acc").isNotNull(), money.convert(F.col("union_total"), F.col("init_rate"))).alias("_paid"),
-    )
-    judged = cut_lineage(judged, "judged")
-    numbered = global_rank(
-        judged.filter(F.col("status") != schemas.ERROR).select("seq"), "seq", "_rank", bucket_width
-    ).select("seq", (F.col("_rank") + F.lit(last_id)).alias("result_id"))
-    outcomes = judged.join(numbered, "seq", "left").select(
-        "seq",
-        "partition",
-        "offset",
-        "rid",
-        "timestamp",
-        "user_id",
-        "initiator",
-        "status",
-        "reason",
-        F.col("result_id").cast("bigint").alias("result_id"),
-        F.when(F.col("status") == schemas.ACCEPTED, F.col("_paid"))
-        .when(F.col("status") == schemas.REJECTED, F.lit(0).cast(schemas.PAID))
-        .cast(schemas.PAID)
-        .alias("paid"),
-        F.when(F.col("result_id").isNotNull(), F.col("result_id").cast("string")).otherwise(F.lit("-1")).alias("reply"),
-    )
-    outcomes = cut_lineage(outcomes)
+    outcomes = decide_outcomes(records, cand, verdicts, failures, last_id, unknown_commodity, bucket_width)
     return Settlement(
+        cand=cand,
+        verdicts=verdicts,
         records=records,
         lines=lines,
         accepted_demand=accepted_demand,

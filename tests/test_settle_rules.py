@@ -123,10 +123,10 @@ def _random_cases(seed, cases):
     return catalogue, values
 
 
-def _check_against_model(spark, catalogue, values):
+def _check_against_model(spark, catalogue, values, **options):
     req = requests_df(spark, values)
     com = spark.createDataFrame(catalogue, schemas.COMMODITY)
-    got = {r["offset"]: r for r in settle(req, com, rates_df(spark)).settle_orders().collect()}
+    got = {r["offset"]: r for r in settle(req, com, rates_df(spark), **options).settle_orders().collect()}
     envelope = [{"key": f"r{i}", "value": v, "partition": 0, "offset": i, "timestamp": T0 + dt.timedelta(minutes=1, seconds=i)} for i, v in enumerate(values)]
     expect, _, _ = M.settle(envelope, {c[0]: c[1:] for c in catalogue}, [(T0, STANDARD)])
     for (_, off), e in expect.items():
@@ -139,6 +139,12 @@ def test_random_contests_match_serial_model(spark):
     _check_against_model(spark, catalogue, values)
 
 
+def test_split_running_sums_match_serial_model(spark):
+    # Every commodity counts as hot and buckets hold a few offsets each.
+    catalogue, values = _random_cases(23, 100)
+    _check_against_model(spark, catalogue, values, hot_rows=0, bucket_width=8000)
+
+
 @settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.integers(min_value=0, max_value=10**6))
 def test_hypothesis_contests(spark, seed):

@@ -409,3 +409,24 @@ def stream_request_rate(spark: SparkSession, folder: str) -> DataFrame:
         monitors.request_rate_stream(request_stream(spark, _topic_files(folder)), out, checkpoint)
     )
     return spark.read.parquet(out)
+
+
+# Learned views
+
+
+def rejection_risk(spark: SparkSession, folder: str) -> DataFrame:
+    from settlekit.plans import models
+
+    return models.rejection_risk(settlement(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from settlekit.plans import models
+
+    return models.demand_forecast(settlement(spark, folder))
+
+
+def buyer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from settlekit.plans import models
+
+    return models.buyer_segments(settlement(spark, folder))

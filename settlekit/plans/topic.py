@@ -11,6 +11,13 @@ from settlekit.operators import orders as O
 from settlekit.operators.prefix import SEQ_BUCKET, global_rank, running_max
 
 
+# Reference SQL (DuckDB dialect, tables as views) for arrival_sequence.
+ARRIVAL_SEQUENCE_SQL = """
+SELECT "partition", "offset", row_number() OVER (ORDER BY "offset", "partition")::BIGINT AS seq
+FROM (SELECT DISTINCT "partition", "offset" FROM requests)
+"""
+
+
 def distinct_envelopes(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["partition", "offset"])
 

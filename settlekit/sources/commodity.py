@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from settlekit import schemas
 
+# Reference SQL (DuckDB dialect, tables as views) for commodity_scan.
+COMMODITY_SCAN_SQL = """
+SELECT id, coalesce(price, 0)::DECIMAL(12,2) AS price, currency, coalesce(inventory, 0)::BIGINT AS inventory
+FROM commodity
+"""
+
 
 def commodity_scan(commodity: DataFrame) -> DataFrame:
     """Catalogue rows as settlement reads them: a missing price or stock reads as zero,

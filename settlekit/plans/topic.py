@@ -11,7 +11,7 @@ from settlekit.operators import orders as O
 from settlekit.operators.prefix import SEQ_BUCKET, global_rank, running_max
 
 
-# Reference SQL (DuckDB dialect, tables as views) for arrival_sequence.
+# The answer of arrival_sequence stated in plain SQL (DuckDB dialect, input tables as views).
 ARRIVAL_SEQUENCE_SQL = """
 SELECT "partition", "offset", row_number() OVER (ORDER BY "offset", "partition")::BIGINT AS seq
 FROM (SELECT DISTINCT "partition", "offset" FROM requests)

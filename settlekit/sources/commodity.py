@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from settlekit import schemas
 
-# Reference SQL (DuckDB dialect, tables as views) for commodity_scan.
+# The answer of commodity_scan stated in plain SQL (DuckDB dialect, input tables as views).
 COMMODITY_SCAN_SQL = """
 SELECT id, coalesce(price, 0)::DECIMAL(12,2) AS price, currency, coalesce(inventory, 0)::BIGINT AS inventory
 FROM commodity

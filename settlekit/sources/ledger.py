@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from settlekit import schemas
 
-# Reference SQL (DuckDB dialect, tables as views) for last_result_id.
+# The answer of last_result_id stated in plain SQL (DuckDB dialect, input tables as views).
 LAST_RESULT_ID_SQL = """
 SELECT coalesce(max(coalesce(TRY_CAST(nullif(regexp_extract(id, '^\\s*([+-]?[0-9]+)', 1), '') AS BIGINT), 0)), 0)::BIGINT AS last_id
 FROM ledger

@@ -1,4 +1,4 @@
-"""Queries with a plain-SQL statement of their answer, compared with DuckDB."""
+"""Queries whose answer plain SQL can state, compared with DuckDB over the same tables."""
 
 import duckdb
 import pytest

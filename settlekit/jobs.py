@@ -360,13 +360,22 @@ def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/out", f"{base}/checkpoint"
 
 
+_STREAMED: dict[tuple, object] = {}
+
+
 def _settlement_stream(spark: SparkSession, folder: str):
+    """The settlement stream run to the end of the landed topic, once per session and
+    folder; its committed tables serve the stream queries."""
     from settlekit.streaming.settlement import SettlementStream, request_stream, run_to_end
 
+    key = (id(spark), folder.rstrip("/"))
+    if key in _STREAMED:
+        return _STREAMED[key]
     inp = _inputs(spark, folder)
     out, checkpoint = _stream_folders(spark, "settlement-stream")
     stream = SettlementStream(spark, out, inp.commodity, inp.rate_documents, inp.ledger, inp.opening_totals)
     run_to_end(stream, request_stream(spark, _topic_files(folder)), checkpoint)
+    _STREAMED[key] = stream
     return stream
 
 

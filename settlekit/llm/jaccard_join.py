@@ -5,8 +5,8 @@ Candidates come from PartEnum signatures: the shingle domain is partitioned by h
 parts of about two and a half shingles for the document's band of sizes, and subsets of
 two parts are enumerated; similar sets agree in whole parts, so they share signatures.
 Sets near the top of a band also get the signatures of the next one. The number of subsets
-per document is bounded, which leaves a linked pair without a common signature with a
-probability below one in a million (see ``tests/llm/test_jaccard_join.py``).
+per document is bounded, so a pair just at the threshold can in principle miss a common
+signature; the tests measure this for sets of all sizes.
 
 Equal sets are merged first, so copies cost one row. Documents that share a signature are
 not paired with each other: all are compared with the signature's most connected document
@@ -67,7 +67,10 @@ def signatures(found: np.ndarray) -> np.ndarray:
     band = int(np.log2(len(found)))
     out = []
     for b in [band] + [band + 1] * (len(found) >= SIMILARITY * 2 ** (band + 1)):
-        parts = max(3, int(np.ceil(2 ** (b + 1) * SIMILARITY / PART_SHINGLES)))
+        largest = 2 ** (b + 1)
+        # Small sets: two parts more than a linked pair can differ in, so two parts always agree.
+        differing = int(2 * largest * (1 - SIMILARITY) / (1 + SIMILARITY))
+        parts = differing + 2 if differing <= 9 else int(np.ceil(largest * SIMILARITY / PART_SHINGLES))
         part = (found >> np.uint64(20)) % np.uint64(parts)
         used = min(parts, MAX_PARTS)
         held = found[part < used], part[part < used].astype(np.int64)
@@ -83,7 +86,7 @@ def signatures(found: np.ndarray) -> np.ndarray:
             second %= used
         else:
             first, second = first[second < used], second[second < used]
-        enough = sizes[first] + sizes[second] >= min(MIN_SHARED, max(1, len(found) // 2))
+        enough = sizes[first] + sizes[second] >= min(MIN_SHARED, max(1, b - 2))
         first, second = first[enough], second[enough]
         place = np.uint64(b << 12) + (first * 64 + second).astype(np.uint64) * np.uint64(1 << 20)
         out.append(_mix(_mix(content[first] + place) + content[second]))

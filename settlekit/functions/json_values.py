@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer written as an optional sign followed by digits, with no white space.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A plain decimal number: optional sign, digits with an optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 _INTEGRAL_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _FLOATING_TYPES = ("DOUBLE", "FLOAT")
@@ -59,29 +59,11 @@ def variant_text_or_number(v: Column) -> Column:
     return text_or_number(v)
 
 
-def integer_text(v: Column) -> Column:
-    """Text of a JSON integer, or of a JSON string holding an optional sign and digits;
-    null for anything else (fractions, exponents, white space, other types)."""
-    t = json_type(v)
-    txt = as_text(v)
-    ok = ((t == "STRING") | is_integral_number(t)) & txt.rlike(INTEGER_TEXT)
-    return F.when(ok, txt)
-
-
-def int32(text: Column) -> Column:
-    """Integer text to INT; null outside the 32-bit signed range."""
-    return text.try_cast("int")
-
-
-def int64(text: Column) -> Column:
-    return text.try_cast("bigint")
-
-
 def decimal_value(v: Column, dtype: str = "decimal(12,4)") -> Column:
     """A JSON number, or a string that trimmed of surrounding white space is a plain
     decimal number, as a DECIMAL; null for anything else."""
     t = json_type(v)
-    txt = F.trim(as_text(v))
+    txt = F.regexp_replace(as_text(v), r"^\s+|\s+\z", "")
     number_ok = is_number(t) & ~t.isin(*_FLOATING_TYPES)
     float_ok = t.isin(*_FLOATING_TYPES)
     string_ok = (t == "STRING") & txt.rlike(DECIMAL_TEXT)

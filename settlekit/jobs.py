@@ -8,34 +8,56 @@ Parquet in the session's work folder and every report reads them lazily.
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 
+from settlekit.config import scratch_path
 from settlekit.operators import orders as O
 from settlekit.plans import graphs, lines, reports, topic
 from settlekit.plans.settle import Settlement, settle
+from settlekit.sinks.tables import append_run, merge_stock, write_settlement
 from settlekit.sources import commodity as C
 from settlekit.sources import ledger as L
 from settlekit.sources import rates as R
 from settlekit.sources.tables import Inputs, load_inputs
 
-_SETTLED: dict[tuple, Settlement] = {}
+# Settlements by session, so that a new session never meets tables of an ended one.
+_SETTLED: WeakKeyDictionary[SparkSession, dict[tuple, Settlement]] = WeakKeyDictionary()
+_WRITTEN: WeakKeyDictionary[SparkSession, dict[tuple, dict[str, DataFrame]]] = WeakKeyDictionary()
+
+
+def _inputs_as_of(spark: SparkSession, folder: str) -> tuple:
+    """The folder and when its tables last changed."""
+    conf, path = spark._jsc.hadoopConfiguration(), spark._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(conf).listStatus(path)
+    return (folder.rstrip("/"), *sorted((f.getPath().getName(), f.getModificationTime(), f.getLen()) for f in found))
 
 
 def settlement(spark: SparkSession, folder: str, *, unknown_commodity: str = "error") -> Settlement:
     """Settlement of the folder's inputs against its ledger and stored totals. Which
     orders are accepted, and what they pay, depends on neither; the variant with
     unknown commodities rejected reuses the same allocation."""
-    key = (id(spark), folder.rstrip("/"))
-    if key not in _SETTLED:
+    key, settled = _inputs_as_of(spark, folder), _SETTLED.setdefault(spark, {})
+    if key not in settled:
         inp = load_inputs(spark, folder)
-        _SETTLED[key] = settle(inp.requests, inp.commodity, inp.rate_documents, inp.ledger, inp.opening_totals)
-    base = _SETTLED[key]
+        settled[key] = settle(inp.requests, inp.commodity, inp.rate_documents, inp.ledger, inp.opening_totals)
+    base = settled[key]
     if unknown_commodity == "error":
         return base
     vkey = key + (unknown_commodity,)
-    if vkey not in _SETTLED:
-        _SETTLED[vkey] = base.variant(unknown_commodity=unknown_commodity)
-    return _SETTLED[vkey]
+    if vkey not in settled:
+        settled[vkey] = base.variant(unknown_commodity=unknown_commodity)
+    return settled[vkey]
+
+
+def written(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The tables that the settlement of ``folder`` was written to, once per session."""
+    key, tables = _inputs_as_of(spark, folder), _WRITTEN.setdefault(spark, {})
+    if key not in tables:
+        out = scratch_path(spark, "settlement")
+        tables[key] = write_settlement(settlement(spark, folder), _inputs(spark, folder).requests, out, "1")
+    return tables[key]
 
 
 def _inputs(spark: SparkSession, folder: str) -> Inputs:
@@ -79,7 +101,7 @@ def result_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def currency_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return settlement(spark, folder).totals()
+    return written(spark, folder)["totals"]
 
 
 def running_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,15 +113,15 @@ def failed_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def result_sink(spark: SparkSession, folder: str) -> DataFrame:
-    return settlement(spark, folder).results()
+    return written(spark, folder)["results"]
 
 
 def inventory_sink(spark: SparkSession, folder: str) -> DataFrame:
-    return settlement(spark, folder).inventory()
+    return merge_stock(_inputs(spark, folder).commodity, written(spark, folder)["stock"])
 
 
 def reply_sink(spark: SparkSession, folder: str) -> DataFrame:
-    return settlement(spark, folder).replies()
+    return written(spark, folder)["replies"]
 
 
 def stock_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +208,8 @@ def order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return O.quarantine_orders(_inputs(spark, folder).requests)
+    rows = O.quarantine_orders(_inputs(spark, folder).requests)
+    return append_run(rows, scratch_path(spark, "review"), "orders", "1")
 
 
 def sort_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,7 +271,8 @@ def commodity_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalogue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    return C.catalogue_anomalies(_inputs(spark, folder).commodity)
+    rows = C.catalogue_anomalies(_inputs(spark, folder).commodity)
+    return append_run(rows, scratch_path(spark, "review"), "catalogue", "1")
 
 
 def lines_with_commodity(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,7 +384,7 @@ def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/out", f"{base}/checkpoint"
 
 
-_STREAMED: dict[tuple, object] = {}
+_STREAMED: WeakKeyDictionary[SparkSession, dict[tuple, object]] = WeakKeyDictionary()
 
 
 def _settlement_stream(spark: SparkSession, folder: str):
@@ -368,14 +392,14 @@ def _settlement_stream(spark: SparkSession, folder: str):
     folder; its committed tables serve the stream queries."""
     from settlekit.streaming.settlement import SettlementStream, request_stream, run_to_end
 
-    key = (id(spark), folder.rstrip("/"))
-    if key in _STREAMED:
-        return _STREAMED[key]
+    key, streamed = _inputs_as_of(spark, folder), _STREAMED.setdefault(spark, {})
+    if key in streamed:
+        return streamed[key]
     inp = _inputs(spark, folder)
     out, checkpoint = _stream_folders(spark, "settlement-stream")
     stream = SettlementStream(spark, out, inp.commodity, inp.rate_documents, inp.ledger, inp.opening_totals)
     run_to_end(stream, request_stream(spark, _topic_files(folder)), checkpoint)
-    _STREAMED[key] = stream
+    streamed[key] = stream
     return stream
 
 

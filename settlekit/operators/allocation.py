@@ -115,7 +115,6 @@ def allocate(
     demand: DataFrame,
     stock: DataFrame,
     bucket_width: int = SEQ_BUCKET,
-    max_rounds: int | None = None,
     hot_rows: int = HOT_COMMODITY_ROWS,
 ) -> DataFrame:
     """Decide which orders are accepted.
@@ -153,8 +152,6 @@ def allocate(
         if stats["undecided"] == 0:
             break
         rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            raise RuntimeError(f"allocation did not finish within {max_rounds} rounds")
         log.info("allocation round %d: %d undecided rows, largest commodity %d rows", rounds, stats["undecided"], stats["hottest"])
         base = rows.drop("_rows")
         scored = _score_bucketed(base, bucket_width) if stats["hottest"] > hot_rows else _score_plain(base)

@@ -30,8 +30,8 @@ def position(partition: Column, offset: Column, topic_partitions: int) -> Column
 # user_id and initiator may be JSON strings or numbers, so their JSON type is kept
 # (VARIANT); every other leaf is read as text, which is enough to test for an integer.
 ORDER_SCHEMA = (
-    "user_id variant, initiator variant, time string, "
-    "items array<struct<id string, number string>>"
+    "user_id: variant, initiator: variant, time: string, "
+    "items: array<struct<id: string, number: string>>"
 )
 
 
@@ -51,15 +51,18 @@ def decode(requests: DataFrame, topic_partitions: int = schemas.TOPIC_PARTITIONS
     and digits, nothing else). Invalid records carry nulls in every decoded column.
     The message is parsed once, by ``from_json``; unknown keys are skipped unparsed.
     """
-    order = F.from_json(F.col("value"), ORDER_SCHEMA)
+    # Read as the only element of an array: text after the object then breaks the array.
+    order = F.from_json(
+        F.concat(F.lit("["), "value", F.lit("]")), f"array<struct<{ORDER_SCHEMA}>>", {"allowSingleQuotes": "false"}
+    )
     stage = requests.select(
         position(F.col("partition"), F.col("offset"), topic_partitions).alias("seq"),
         "partition",
         "offset",
         F.col("key").alias("rid"),
         "timestamp",
-        order.alias("_o"),
-    ).select(
+        order.alias("_all"),
+    ).withColumn("_o", F.when(F.size("_all") == 1, F.get("_all", F.lit(0)))).select(
         "seq",
         "partition",
         "offset",

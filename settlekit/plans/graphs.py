@@ -3,18 +3,15 @@ orders that compete for oversubscribed stock."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.config import broadcast_if_small, cut_lineage
 from settlekit.operators import orders as O
+from settlekit.operators.components import connected_components
 from settlekit.plans.lines import commodity_demand
 from settlekit.plans.topic import arrival_sequence
 
-log = logging.getLogger(__name__)
-
 
 def co_ordered_pairs(requests: DataFrame, min_orders: int = 2) -> DataFrame:
     """Unordered pairs of distinct commodities named together by at least
@@ -53,36 +50,23 @@ def co_ordered_pairs(requests: DataFrame, min_orders: int = 2) -> DataFrame:
     )
 
 
-def contention_groups(requests: DataFrame, commodity: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def contention_groups(requests: DataFrame, commodity: DataFrame) -> DataFrame:
     """Connected components of valid, non-negative records linked through contended
     commodities (found in the catalogue, requested beyond stock).
 
-    Min-label propagation over the record-commodity graph: each round a commodity
-    takes the smallest label of its records and a record the smallest label of its
-    commodities; both steps are aggregations, so a commodity named by a large share
-    of all records is combined map-side. Rounds end when no label changes.
+    The groups are the connected components of the record-commodity graph, whose number
+    of steps grows with the logarithm of the longest chain.
     """
     demand = commodity_demand(requests, commodity)
     contended = demand.filter(F.col("found") & (F.col("requested") > F.col("stock"))).select("commodity_id")
     recs = O.decoded_records(requests).filter(F.col("valid") & ~F.col("negative"))
     edges = recs.select("seq", F.explode(F.array_distinct(F.transform("items", lambda x: x["commodity_id"]))).alias("commodity_id"))
     edges = cut_lineage(edges.join(broadcast_if_small(contended), "commodity_id", "left_semi"), "contention-edges")
-    labels = edges.select("seq").distinct().withColumn("label", F.col("seq"))
-    labels = cut_lineage(labels, "contention-labels")
-    for rounds in range(1, max_rounds + 1):
-        by_commodity = edges.join(labels, "seq").groupBy("commodity_id").agg(F.min("label").alias("clabel"))
-        proposed = edges.join(by_commodity, "commodity_id").groupBy("seq").agg(F.min("clabel").alias("new"))
-        updated = labels.join(proposed, "seq").select(
-            "seq", F.least("label", "new").alias("label"), (F.col("new") < F.col("label")).alias("_moved")
-        )
-        updated = cut_lineage(updated, "contention-labels")
-        moved = updated.filter("_moved").count()
-        labels = updated.select("seq", "label")
-        log.info("contention round %d: %d labels moved", rounds, moved)
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"contention groups did not settle within {max_rounds} rounds")
+    # Positions are not negative, so commodities take the numbers below zero.
+    found = connected_components(edges.select("seq", (F.lit(-(2**31) - 1) - F.col("commodity_id")).alias("commodity")))
+    members = found.filter("node >= 0").select(F.col("node").alias("seq"), "component")
+    first = members.groupBy("component").agg(F.min("seq").alias("label"))
+    labels = members.join(first, "component").select("seq", "label")
     sizes = labels.groupBy("label").agg(F.count("*").cast("bigint").alias("size")).filter(F.col("size") >= 2)
     grouped = labels.join(sizes, "label")
     keyed = recs.select("seq", "partition", "offset")

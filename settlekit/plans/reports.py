@@ -9,7 +9,7 @@ currency's buyers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlekit import schemas
@@ -17,6 +17,16 @@ from settlekit.operators.prefix import SEQ_BUCKET, running_sum
 from settlekit.plans.settle import Settlement
 
 
+def utc_day(timestamp: str) -> Column:
+    """UTC date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86_400).cast("int"))
+
+
+def utc_hour(timestamp: str) -> Column:
+    """Start of an instant's UTC hour, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(timestamp) / 3_600) * 3_600)
+
+
 def order_outcomes(s: Settlement) -> DataFrame:
     return s.outcomes.select("partition", "offset", "status", "reason")
 
@@ -163,14 +173,14 @@ def user_outcome_rates(s: Settlement) -> DataFrame:
 def hourly_intake(s: Settlement) -> DataFrame:
     return (
         s.accepted()
-        .groupBy(F.date_trunc("hour", "timestamp").alias("hour"), "initiator")
+        .groupBy(utc_hour("timestamp").alias("hour"), "initiator")
         .agg(F.count("*").cast("bigint").alias("orders"), F.sum("paid").cast(schemas.TOTAL).alias("paid_total"))
     )
 
 
 def daily_settlement_report(s: Settlement) -> DataFrame:
     return (
-        s.outcomes.groupBy(F.to_date("timestamp").alias("day"), "initiator", "status", "reason")
+        s.outcomes.groupBy(utc_day("timestamp").alias("day"), "initiator", "status", "reason")
         .agg(
             F.count("*").cast("bigint").alias("records"),
             F.coalesce(F.sum("paid"), F.lit(0)).cast(schemas.TOTAL).alias("paid_total"),
@@ -181,7 +191,7 @@ def daily_settlement_report(s: Settlement) -> DataFrame:
 def approx_buyers_per_currency(s: Settlement, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct buyers per day and currency (mergeable
     sketches, so the per-group work is split across tasks)."""
-    return s.accepted().groupBy(F.to_date("timestamp").alias("day"), "initiator").agg(
+    return s.accepted().groupBy(utc_day("timestamp").alias("day"), "initiator").agg(
         F.approx_count_distinct("user_id", rsd).cast("bigint").alias("buyers")
     )
 

@@ -12,8 +12,8 @@ import json
 import re
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation, getcontext
 
-INTEGER = re.compile(r"^[+-]?[0-9]+$")
-DECIMAL = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+INTEGER = re.compile(r"^[+-]?[0-9]+\Z")
+DECIMAL = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\Z")
 CODES = ("RMB", "USD", "JPY", "EUR")
 INT32 = (-(2**31), 2**31 - 1)
 INT64 = (-(2**63), 2**63 - 1)

@@ -34,6 +34,12 @@ MESSAGES = [
     '{"user_id": "7", "initiator": "RMB", "time": 1.5, "items": []}',
     '{"User_id": "7", "initiator": "RMB", "time": 1, "items": []}',
     '{"user_id": "7", "initiator": "RMB", "time": 1, "items": [{"id": "+5", "number": "+2"}]}',
+    '{"user_id": "7", "initiator": "RMB", "time": 1, "items": []} xyz',
+    '{"user_id": "7", "initiator": "RMB", "time": 1, "items": []}{"user_id": "7", "initiator": "RMB", "time": 1, "items": []}',
+    '{"user_id": "7", "initiator": "RMB", "time": 1, "items": []}, {"user_id": "7", "initiator": "RMB", "time": 1, "items": []}',
+    "{'user_id': '7', 'initiator': 'RMB', 'time': 1, 'items': []}",
+    '{"user_id": "7", "initiator": "RMB", "time": 1, "items": [{"id": "12\\n", "number": 1}]}',
+    '{"user_id": "7", "initiator": "RMB", "time": "5\\n", "items": []}',
     "{bad",
     "",
     "null",

@@ -7,8 +7,9 @@ sensitive hashes of a few sampled places, repeated until near copies are found w
 target recall, pair document windows with benchmark items of their size; the exact edit
 distance then decides.
 
-A window can only match if enough of its words occur in the benchmark at all, and only
-such windows are walked. Null and empty texts match nothing, and items of fewer than
+An edit breaks at most q runs of q words. So a window can only match if it keeps enough
+pairs and triples of neighbouring words of the items of its size, and only such windows are
+walked: this filter loses no match. Null and empty texts match nothing, and items of fewer than
 ``MIN_WORDS`` words are too common to show a leak. Repeated documents are each searched.
 """
 
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,11 @@ SAMPLED, REPEATS = 3, 48
 ITEMS_PER_PASS = 20_000
 # Words of one class share their random bits.
 WORD_CLASSES = 4096
+# Runs of this many neighbouring words are counted before a window is walked.
+RUNS = (2, 3)
+# Hashed sets answer "perhaps" or "surely not"; this many places keep them sparse.
+HASHED_PLACES = 2**20
+BLOCK_WORDS = 50_000
 LEAK = "array<struct<item_id:bigint,start:int,edits:int>>"
 
 
@@ -49,6 +55,25 @@ def edit_distance(item: np.ndarray, text: np.ndarray) -> int:
     return int(row.min())
 
 
+def places_of(hashes: np.ndarray) -> np.ndarray:
+    """Places of the hashes in a hashed set."""
+    return ((hashes ^ (hashes >> 31)) * 0x2545F4914F6CDD1D >> 40) & (HASHED_PLACES - 1)
+
+
+def hashed_set(parts: list[np.ndarray]) -> np.ndarray:
+    held = np.zeros(HASHED_PLACES, dtype=bool)
+    held[places_of(np.concatenate(parts))] = True
+    return held
+
+
+def runs_of(words: np.ndarray, q: int) -> np.ndarray:
+    """One number for the ``q`` words from each place on."""
+    out = words[: max(0, len(words) - q + 1)]
+    for k in range(1, q):
+        out = out * 1_000_003 + words[k : len(words) - q + 1 + k]
+    return out
+
+
 class Index:
     """Items by sampled places of their embeddings, in bands of similar length."""
 
@@ -60,7 +85,7 @@ class Index:
         self.bands = defaultdict(list)
         for k, (_, words) in enumerate(self.items):
             self.bands[int(np.log(len(words)) / np.log(1.3))].append(k)
-        self.moves, self.places, self.keys = {}, {}, {}
+        self.moves, self.places, self.keys, self.held, self.runs = {}, {}, {}, {}, {}
         self.mix = rng.integers(1, 2**62, SAMPLED + 1, dtype=np.int64) | 1
         for band, members in self.bands.items():
             # The walk moves on at every other step, so this many stay inside the shortest item.
@@ -73,6 +98,24 @@ class Index:
                 for key in self.hashes(band, self.items[k][1], np.zeros(1, dtype=np.int64))[0].tolist():
                     table[key].append(k)
             self.keys[band] = table
+            self.held[band] = hashed_set([np.fromiter(table, dtype=np.int64, count=len(table))])
+            self.runs[band] = {q: hashed_set([runs_of(self.items[k][1], q) for k in members]) for q in RUNS}
+
+    def starts(self, band: int, words: np.ndarray, runs: dict[int, np.ndarray]) -> np.ndarray:
+        """Places where a match may begin: what follows holds enough runs of the band's items.
+
+        ``runs`` has the places of the text's runs in a hashed set, by their length."""
+        sizes = [len(self.items[k][1]) for k in self.bands[band]]
+        reach = max(n + int(MAX_EDITS * n) for n in sizes)
+        possible = words > 0
+        for q in RUNS:
+            least = min(n - q + 1 - q * int(MAX_EDITS * n) for n in sizes)
+            if least > 0:
+                seen = np.zeros(len(words) + reach, dtype=np.int32)
+                np.cumsum(self.runs[band][q][runs[q]], out=seen[1 : len(runs[q]) + 1])
+                seen[len(runs[q]) + 1 :] = seen[len(runs[q])]
+                possible &= seen[reach - q + 1 :][: len(words)] - seen[: len(words)] >= least
+        return np.flatnonzero(possible)
 
     def hashes(self, band: int, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """One row of sampled hashes for the window at each start."""
@@ -86,30 +129,43 @@ class Index:
             out = (out ^ (out >> 29)) * self.mix[k] + seen[self.places[band][:, k]]
         return out.T
 
-    def search(self, text: str | None) -> list[dict]:
-        """Best place of every item found: ``item_id``, ``start`` (word) and ``edits``."""
-        words = np.fromiter(map(self.vocabulary.get, ws := words_of(text), [0] * len(ws)), dtype=np.int64, count=len(ws))
-        known, best = np.concatenate([[0], np.cumsum(words > 0)]), {}
-        for band, members in self.bands.items():
-            sizes = [len(self.items[k][1]) for k in members]
-            n, allowed = min(sizes), int(MAX_EDITS * max(sizes))
-            if len(words) < n - allowed or known[-1] < n - allowed:
-                continue
-            ends = np.minimum(np.arange(len(words)) + n, len(words))
-            starts = np.flatnonzero((words > 0) & (known[ends] - known[:-1] >= n - allowed))
+    def search(self, texts: Iterable[str | None]) -> Iterator[list[dict]]:
+        """Per text, the best place of every item found: ``item_id``, ``start`` (word) and ``edits``.
+
+        Texts are searched in blocks of many words, as each step then costs little per text."""
+        block, size = [], 0
+        for text in texts:
+            block.append(words := words_of(text))
+            size += len(words)
+            if size >= BLOCK_WORDS:
+                yield from self._search_block(block)
+                block, size = [], 0
+        yield from self._search_block(block)
+
+    def _search_block(self, texts: list[list[str]]) -> Iterator[list[dict]]:
+        ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
+        number = self.vocabulary.get
+        words = np.array([number(w, 0) for t in texts for w in t], dtype=np.int64)
+        found: list[dict[int, tuple[int, int]]] = [{} for _ in texts]
+        runs = {q: places_of(runs_of(words, q)) for q in RUNS}
+        for band in self.bands if len(words) >= max(RUNS) else ():
+            starts = self.starts(band, words, runs)
             if not len(starts):
                 continue
-            table = self.keys[band]
-            found = {(k, int(s)) for s, keys in zip(starts, self.hashes(band, words, starts).tolist()) for key in keys for k in table.get(key, ())}
-            for k, s in sorted(found):
-                item_id, item = self.items[k]
-                limit = best.get(k, (int(MAX_EDITS * len(item)) + 1,))[0]
+            table, keys = self.keys[band], self.hashes(band, words, starts)
+            window, repeat = np.nonzero(self.held[band][places_of(keys)])
+            pairs = {(k, s) for s, key in zip(starts[window].tolist(), keys[window, repeat].tolist()) for k in table.get(key, ())}
+            for k, s in sorted(pairs):
+                item = self.items[k][1]
+                text = int(np.searchsorted(ends, s, side="right"))
+                limit = found[text].get(k, (int(MAX_EDITS * len(item)) + 1,))[0]
                 if limit == 0:
                     continue
-                edits = edit_distance(item, words[s : s + len(item) + limit])
+                edits = edit_distance(item, words[s : min(s + len(item) + limit, ends[text])])
                 if edits < limit:
-                    best[k] = (edits, s)
-        return [{"item_id": self.items[k][0], "start": s, "edits": e} for k, (e, s) in sorted(best.items())]
+                    found[text][k] = (edits, s - int(ends[text]) + len(texts[text]))
+        for best in found:
+            yield [{"item_id": self.items[k][0], "start": s, "edits": e} for k, (e, s) in sorted(best.items())]
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "leaks") -> DataFrame:
@@ -127,7 +183,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "leaks") ->
 def _search(index: Index):
     def search(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield pd.Series([index.search(t) for t in batch], dtype=object)
+            yield pd.Series(list(index.search(batch)), dtype=object)
 
     return F.pandas_udf(search, LEAK)
 

@@ -10,7 +10,9 @@ signature; the tests measure this for sets of all sizes.
 
 Equal sets are merged first, so copies cost one row. Documents that share a signature are
 not paired with each other: all are compared with the signature's most connected document
-(by exact set intersection), then those still in different groups with the next one.
+(by exact set intersection), then those still in different groups with the next one. What is
+then left is settled exactly: documents that hang together by open signatures form a cluster,
+and those outside its largest group are compared with all of it, in blocks of bounded size.
 
 A null text, or one without words, has an empty set and links with nothing.
 """
@@ -33,7 +35,9 @@ SIMILARITY = 0.75
 PART_SHINGLES = 2.5
 MAX_PARTS = 32
 MIN_SHARED = 3
-PIVOT_ROUNDS = 4
+PIVOT_ROUNDS = 2
+# Bounds of a block in the exact comparison of what the pivots leave.
+BLOCK_SETS, BLOCK_SHINGLES = 1024, 2**20
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
 
@@ -120,6 +124,54 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.filter(100 * F.col("common") >= round(100 * SIMILARITY) * union).select("a", "b")
 
 
+def _links_in_block(block: pd.DataFrame) -> pd.DataFrame:
+    """Links between the outsiders of a block and its other sets, one per outsider and group."""
+    outside, inside = block[block["outsider"]], block[~block["outsider"]]
+    found: dict[tuple[int, int], int] = {}
+    if len(outside) and len(inside):
+        sizes = outside["shingles"].map(len).to_numpy()
+        known, codes = np.unique(np.concatenate(outside["shingles"].to_list()), return_inverse=True)
+        firsts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+        sets, groups = outside["set"].to_numpy(), outside["group"].to_numpy()
+        for other, group, shingle in zip(inside["set"], inside["group"], inside["shingles"]):
+            held = np.zeros(len(known) + 1, dtype=np.int32)
+            at = np.searchsorted(known, shingle)
+            held[at[known[np.minimum(at, len(known) - 1)] == shingle]] = 1
+            common = np.add.reduceat(held[codes], firsts)
+            similar = 100 * common >= round(100 * SIMILARITY) * (sizes + len(shingle) - common)
+            for one in sets[similar & (groups != group)]:
+                found.setdefault((one, group), other)
+    return pd.DataFrame({"a": [one for one, _ in found], "b": list(found.values())}, dtype="int64")
+
+
+def _remaining_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """All links between different groups that share a signature in ``members``."""
+    first = members.groupBy("signature").agg(F.min("set").alias("b"), F.min("group").alias("low"), F.max("group").alias("high"))
+    chained = members.join(first.filter("low <> high"), "signature").select(F.col("set").alias("a"), "b", "group").distinct()
+    chained = cut_lineage(chained, "open-sets")
+    clusters = connected_components(chained.filter("a <> b").select("a", "b"))
+    of_set = chained.select(F.col("a").alias("set"), "group").distinct().join(clusters.withColumnRenamed("node", "set"), "set", "left")
+    of_set = of_set.withColumn("component", F.coalesce("component", "set"))
+    of_set = cut_lineage(of_set.join(sets, "set"), "open-clusters")
+    sizes = of_set.groupBy("component", "group").agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("shingles")).alias("total"))
+    blocks = lambda n, total: F.ceil(F.greatest(n / BLOCK_SETS, total / BLOCK_SHINGLES)).cast("int")
+    largest = sizes.groupBy("component").agg(
+        F.max(F.struct("n", "total", "group")).alias("top"), F.sum("n").alias("n"), F.sum("total").alias("total")
+    ).select(
+        "component", F.col("top.group").alias("largest"), blocks(F.col("n"), F.col("total")).alias("rows"),
+        blocks(F.col("n") - F.col("top.n"), F.col("total") - F.col("top.total")).alias("columns"),
+    ).filter("columns > 0")
+    placed = of_set.join(largest, "component")
+    # Every outsider meets every block of its cluster, every set every block of outsiders.
+    own = lambda n: F.pmod(F.xxhash64("set"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = ["component", "set", "group", "shingles"]
+    outside = placed.filter("group <> largest").select(*columns, F.lit(True).alias("outsider"), own(F.col("columns")).alias("column"), every("rows").alias("row"))
+    inside = placed.select(*columns, F.lit(False).alias("outsider"), own(F.col("rows")).alias("row"), every("columns").alias("column"))
+    cells = outside.unionByName(inside).groupBy("component", "row", "column")
+    return cells.applyInPandas(_links_in_block, "a bigint, b bigint")
+
+
 def link_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest linked ``doc_id``), one row per input row."""
     texts = spread(docs.select("doc_id", "text"))
@@ -144,13 +196,14 @@ def link_documents(docs: DataFrame) -> DataFrame:
         open_ = cut_lineage(members.join(by, "signature").filter("set <> pivot.set"), "open-signatures")
         pairs = open_.filter("group <> pivot.group").select(F.greatest("set", "pivot.set").alias("a"), F.least("set", "pivot.set").alias("b"))
         found = cut_lineage(_verified(pairs.distinct(), kept), "links")
-        if found.isEmpty() and links is not None:
-            break
         links = found if links is None else links.unionByName(found)
         groups = connected_components(links)
         links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         members = open_.drop("pivot", "group").join(groups.withColumnRenamed("node", "set"), "set", "left")
         members = members.select("signature", "set", "weight", F.coalesce("component", "set").alias("group"))
+    rest = cut_lineage(_remaining_links(members, kept), "remaining-links")
+    if not rest.isEmpty():
+        groups = connected_components(links.unionByName(rest))
 
     named = sets.select("set", "doc_id").join(groups.withColumnRenamed("node", "set"), "set", "left")
     named = named.select("set", "doc_id", F.coalesce("component", "set").alias("group"))

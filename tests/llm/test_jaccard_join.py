@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from settlekit.llm import jaccard_join
 from settlekit.llm.jaccard_join import drop_near_copies, link_documents, signatures
 
 
@@ -44,6 +45,23 @@ def test_groups_equal_all_pairs(spark):
     assert sorted(r["doc_id"] for r in left.collect()) == sorted({c for _, _, c in _expected(rows)})
 
 
+def test_what_pivots_leave_is_compared_in_blocks(spark, monkeypatch):
+    """Texts that drift apart: most have few links, and one pivot finds only a part of them."""
+    monkeypatch.setattr(jaccard_join, "PIVOT_ROUNDS", 1)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 7)
+    rng = random.Random(8)
+    rows = []
+    for chain in range(3):
+        words = [f"c{chain}w{i}" for i in range(120)]
+        for step in range(40):
+            rows.append((rng.randrange(10**9), " ".join(words)))
+            for _ in range(rng.choice([1, 2, 3])):
+                words[rng.randrange(len(words))] = f"c{chain}s{step}x{rng.random()}"
+    rng.shuffle(rows)
+    got = sorted(tuple(r) for r in link_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
+    assert got == _expected(rows)
+
+
 def test_linked_pairs_share_a_signature():
     rng = np.random.default_rng(5)
     missed = 0

@@ -456,7 +456,8 @@ def rejection_risk(spark: SparkSession, folder: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from settlekit.plans import models
 
-    return models.demand_forecast(settlement(spark, folder))
+    inp = _inputs(spark, folder)
+    return models.demand_forecast(inp.requests, inp.commodity)
 
 
 def buyer_segments(spark: SparkSession, folder: str) -> DataFrame:

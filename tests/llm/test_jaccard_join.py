@@ -46,20 +46,15 @@ def test_groups_equal_all_pairs(spark):
 
 
 def test_what_pivots_leave_is_compared_in_blocks(spark, monkeypatch):
-    """Texts that drift apart: most have few links, and one pivot finds only a part of them."""
-    monkeypatch.setattr(jaccard_join, "PIVOT_ROUNDS", 1)
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 7)
     rng = random.Random(8)
-    rows = []
-    for chain in range(3):
-        words = [f"c{chain}w{i}" for i in range(120)]
-        for step in range(40):
-            rows.append((rng.randrange(10**9), " ".join(words)))
-            for _ in range(rng.choice([1, 2, 3])):
-                words[rng.randrange(len(words))] = f"c{chain}s{step}x{rng.random()}"
-    rng.shuffle(rows)
-    got = sorted(tuple(r) for r in link_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
-    assert got == _expected(rows)
+    sets = {k: sorted(rng.sample(range(k // 10 * 5, k // 10 * 5 + 22), 20)) for k in range(40)}
+    members = spark.createDataFrame([(k % 2 if k < 38 else s, k, k) for k in sets for s in (0, 1)], "signature bigint, set bigint, group bigint")
+    kept = spark.createDataFrame(list(sets.items()), "set bigint, shingles array<bigint>")
+    got = {frozenset(r) for r in jaccard_join._remaining_links(members, kept).collect()}
+    similar = lambda x, y: 100 * len({*x} & {*y}) >= 75 * len({*x} | {*y})
+    expected = {frozenset((a, b)) for a in sets for b in range(a) if similar(sets[a], sets[b])}
+    assert len(expected) > 20 and got == expected
 
 
 def test_linked_pairs_share_a_signature():

@@ -3,9 +3,10 @@
 Texts are compared as sequences of words. The CGK embedding walks over a window: at each
 step it writes the current word and moves on or stays by a random bit of that word, so
 windows at a small edit distance give embeddings at a small Hamming distance. Locality
-sensitive hashes of a few sampled places, repeated until near copies are found with the
-target recall, pair document windows with benchmark items of their size; the exact edit
-distance then decides.
+sensitive hashes of a few sampled places pair document windows with benchmark items of their
+size; the exact edit distance then decides. A walk that falls out of step early misses with all
+its hashes, so they are spread over independent walks: of passages with the largest permitted
+share of words edited, at least ``TARGET_RECALL`` are found, and exact copies always.
 
 An edit breaks at most q runs of q words. So a window can only match if it keeps enough
 pairs and triples of neighbouring words of the items of its size, and only such windows are
@@ -28,7 +29,9 @@ WORD = re.compile(r"\w+")
 MIN_WORDS = 5
 # Share of an item's words that may be edited.
 MAX_EDITS = 0.2
-SAMPLED, REPEATS = 3, 48
+TARGET_RECALL = 0.99
+# Places in a hash, hashes of a walk, and walks.
+SAMPLED, REPEATS, WALKS = 3, 4, 16
 # Items searched for in one pass over the documents; more items take more passes.
 ITEMS_PER_PASS = 20_000
 # Words of one class share their random bits.
@@ -91,8 +94,9 @@ class Index:
             # The walk moves on at every other step, so this many stay inside the shortest item.
             n = min(len(self.items[k][1]) for k in members)
             steps = max(SAMPLED, int(1.5 * n))
-            self.moves[band] = rng.integers(0, 2, (steps, WORD_CLASSES), dtype=np.int8)
-            self.places[band] = np.sort(np.stack([rng.choice(steps, SAMPLED, replace=False) for _ in range(REPEATS)]), axis=1)
+            self.moves[band] = rng.integers(0, 2, (WALKS, steps, WORD_CLASSES), dtype=np.int8)
+            places = [rng.choice(steps, SAMPLED, replace=False) for _ in range(WALKS * REPEATS)]
+            self.places[band] = np.sort(np.stack(places), axis=1).reshape(WALKS, REPEATS, SAMPLED)
             table = defaultdict(list)
             for k in members:
                 for key in self.hashes(band, self.items[k][1], np.zeros(1, dtype=np.int64))[0].tolist():
@@ -119,14 +123,17 @@ class Index:
 
     def hashes(self, band: int, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """One row of sampled hashes for the window at each start."""
-        moves, padded = self.moves[band], np.concatenate([words, np.zeros(len(self.moves[band]), dtype=np.int64)])
-        at, seen = starts.copy(), np.empty((len(moves), len(starts)), dtype=np.int64)
-        for step, move in enumerate(moves):
-            seen[step] = padded[at]
-            at += move[seen[step] % WORD_CLASSES]
-        out = np.broadcast_to(np.arange(REPEATS, dtype=np.int64)[:, None] * self.mix[-1], (REPEATS, len(starts)))
-        for k in range(SAMPLED):
-            out = (out ^ (out >> 29)) * self.mix[k] + seen[self.places[band][:, k]]
+        steps = self.moves[band].shape[1]
+        padded, seen = np.concatenate([words, np.zeros(steps, dtype=np.int64)]), np.empty((steps, len(starts)), dtype=np.int64)
+        out = np.repeat(np.arange(WALKS * REPEATS, dtype=np.int64)[:, None] * self.mix[-1], len(starts), axis=1)
+        for walk, (moves, places) in enumerate(zip(self.moves[band], self.places[band])):
+            at = starts.copy()
+            for step, move in enumerate(moves):
+                np.take(padded, at, out=seen[step], mode="clip")
+                at += move[seen[step] % WORD_CLASSES]
+            part = out[walk * REPEATS : (walk + 1) * REPEATS]
+            for k in range(SAMPLED):
+                part[:] = (part ^ (part >> 29)) * self.mix[k] + seen[places[:, k]]
         return out.T
 
     def search(self, texts: Iterable[str | None]) -> Iterator[list[dict]]:

@@ -6,7 +6,9 @@ parts of about two and a half shingles for the document's band of sizes, and sub
 two parts are enumerated; similar sets agree in whole parts, so they share signatures.
 Sets near the top of a band also get the signatures of the next one. The number of subsets
 per document is bounded, so a pair just at the threshold can in principle miss a common
-signature; the tests measure this for sets of all sizes.
+signature; the tests measure this for sets of all sizes. Small sets may leave most parts empty,
+so those of up to ten shingles get a signature for each subset that a linked set can have in
+common with them: two such sets never miss each other.
 
 Equal sets are merged first, so copies cost one row. Documents that share a signature are
 not paired with each other: all are compared with the signature's most connected document
@@ -35,6 +37,8 @@ SIMILARITY = 0.75
 PART_SHINGLES = 2.5
 MAX_PARTS = 32
 MIN_SHARED = 3
+# Sets up to this size get all subsets as signatures, at most 56.
+SMALL_SET = 10
 PIVOT_ROUNDS = 2
 # Bounds of a block in the exact comparison of what the pivots leave.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 2**20
@@ -64,18 +68,39 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(total)
 
 
+def _subsets(found: np.ndarray) -> np.ndarray:
+    """A signature for the set less none, one or two shingles, as far as linked sets can lack them."""
+    each = _mix(found)
+    total, lacking = each.sum(dtype=np.uint64), int(len(found) * (1 - SIMILARITY))
+    left = [total[None]]
+    if lacking >= 1:
+        left.append(total - each)
+    if lacking >= 2:
+        first, second = np.triu_indices(len(found), 1)
+        left.append(total - each[first] - each[second])
+    return _mix(np.concatenate(left))
+
+
 def signatures(found: np.ndarray) -> np.ndarray:
-    """PartEnum signatures of a shingle set: pairs of parts with their whole content."""
+    """Subsets of a small shingle set; PartEnum signatures (pairs of parts with their whole content) of others."""
     if not len(found):
         return np.zeros(0, dtype=np.int64)
+    out = [_subsets(found)] if len(found) <= SMALL_SET else []
+    if len(found) <= SIMILARITY * (SMALL_SET + 1):
+        # No linked set is larger than a small one.
+        return out[0].view(np.int64)
     band = int(np.log2(len(found)))
-    out = []
-    for b in [band] + [band + 1] * (len(found) >= SIMILARITY * 2 ** (band + 1)):
+    # Up to 15 shingles can still leave many parts empty, so they are dealt to parts twice.
+    deals = [(band, found)] + [(band + 32, _mix(found))] * (band == 3)
+    if len(found) >= SIMILARITY * 2 ** (band + 1):
+        deals.append((band + 1, found))
+    for deal, dealt in deals:
+        b = deal % 32
         largest = 2 ** (b + 1)
         # Small sets: two parts more than a linked pair can differ in, so two parts always agree.
         differing = int(2 * largest * (1 - SIMILARITY) / (1 + SIMILARITY))
         parts = differing + 2 if differing <= 9 else int(np.ceil(largest * SIMILARITY / PART_SHINGLES))
-        part = (found >> np.uint64(20)) % np.uint64(parts)
+        part = (dealt >> np.uint64(20)) % np.uint64(parts)
         used = min(parts, MAX_PARTS)
         held = found[part < used], part[part < used].astype(np.int64)
         order = np.argsort(held[1], kind="stable")
@@ -92,7 +117,7 @@ def signatures(found: np.ndarray) -> np.ndarray:
             first, second = first[second < used], second[second < used]
         enough = sizes[first] + sizes[second] >= min(MIN_SHARED, max(1, b - 2))
         first, second = first[enough], second[enough]
-        place = np.uint64(b << 12) + (first * 64 + second).astype(np.uint64) * np.uint64(1 << 20)
+        place = np.uint64(deal << 12) + (first * 64 + second).astype(np.uint64) * np.uint64(1 << 20)
         out.append(_mix(_mix(content[first] + place) + content[second]))
     return np.concatenate(out).view(np.int64)
 

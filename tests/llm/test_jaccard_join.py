@@ -69,5 +69,18 @@ def test_linked_pairs_share_a_signature():
     assert missed <= 2
 
 
+def test_small_linked_pairs_always_share_a_signature():
+    rng = np.random.default_rng(6)
+    for common in range(1, 11):
+        for more in range(11 - common):
+            for other in range(more, 11 - common):
+                if common < 0.75 * (common + more + other):
+                    continue
+                for _ in range(400):
+                    a = rng.integers(0, 2**63, common + more + other, dtype=np.uint64)
+                    x, y = np.sort(a[: common + more]), np.sort(np.concatenate([a[:common], a[common + more :]]))
+                    assert np.isin(signatures(x), signatures(y)).any(), (len(x), len(y))
+
+
 def test_empty_table(spark):
     assert link_documents(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0

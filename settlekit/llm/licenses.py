@@ -6,6 +6,11 @@ of their sets of word bigrams. With a coefficient of at least ``t``, the smaller
 at least ``t / (2 - t)`` times the elements of the larger, so most units are dropped and
 most templates pruned by word count alone.
 
+Notices also stand inside running text and comment blocks. A match has so many of a
+template's bigrams that it holds at least one of its few rarest, so windows of the
+template's size are laid around these and compared like lines. A document without any
+of them has no notice at all.
+
 A null or empty text has no notice. A document has one row per licence found, the
 best-matching unit first; repeated rows of a document count once. Everything runs as
 column expressions.
@@ -13,7 +18,10 @@ column expressions.
 
 from __future__ import annotations
 
+import math
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +46,9 @@ TEMPLATES = (
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
 )
 
+# Words that say little about a licence.
+FREQUENT = frozenset("a an and any are as at by for in is it of or that the this to under with".split())
+
 
 def _words(text: str) -> list[str]:
     return [w for w in re.split(r"[^a-z0-9.]+", text.lower()) if w.strip(".")]
@@ -48,6 +59,32 @@ def _bigrams(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(w, w[1:])})
 
 
+def _rare_bigrams(text: str, threshold: float) -> dict[str, list[int]]:
+    """Bigrams of which every match holds one, with their places in the template."""
+    w = [x.strip(".") for x in _words(text)]
+    known = _bigrams(text)
+    needed = math.ceil(len(known) * threshold / (2 - threshold) - 1e-9)
+    rare = sorted(known, key=lambda b: (sum(x in FREQUENT for x in b.split()), -len(b), b))[: len(known) - needed + 1]
+    return {b: [i for i, pair in enumerate(zip(w, w[1:])) if " ".join(pair) == b] for b in rare}
+
+
+def _windows(words: str, places: dict[str, set[tuple[int, int]]]) -> Column:
+    """Texts of template size around the rare bigrams in the column ``words``.
+
+    ``places`` has each bigram's place in a template and the template's number of words."""
+    firsts = sorted({b.split()[0] for b in places})
+    number = lambda n: F.lit(n).cast("int")
+    around = F.create_map(*[x for b, at in sorted(places.items()) for x in (
+        F.lit(b), F.array(*[F.struct(number(i).alias("before"), number(n).alias("size")) for i, n in sorted(at)])
+    )])
+    pairs = F.transform(words, lambda x, i: F.when(x.isin(firsts), F.struct(i.alias("i"), F.concat_ws(" ", x, F.get(words, i + 1)).alias("b"))))
+    rare = F.filter(pairs, lambda p: p["b"].isin(sorted(places)))
+    spans = F.flatten(F.transform(rare, lambda p: F.transform(
+        around[p["b"]], lambda t: F.struct(F.greatest(p["i"] - t["before"], F.lit(0)).alias("start"), t["size"].alias("size"))
+    )))
+    return F.transform(F.array_distinct(spans), lambda s: F.array_join(F.slice(words, s["start"] + 1, s["size"]), " "))
+
+
 def normalised_words(text: Column) -> Column:
     """Lower-case words; dots stay only inside a word (``2.0``)."""
     plain = F.regexp_replace(F.lower(text), r"[^a-z0-9.]+|\.+(?![a-z0-9])|(?<![a-z0-9])\.+", " ")
@@ -55,7 +92,7 @@ def normalised_words(text: Column) -> Column:
 
 
 def find_licenses(docs: DataFrame, threshold: float = 0.8, templates=TEMPLATES) -> DataFrame:
-    """``doc_id``, ``license``, ``dice`` and the matching ``notice``.
+    """``doc_id``, ``license``, ``dice`` and the matching ``notice`` (normalised where it is part of a line).
 
     Templates are a short fixed list, so they travel as literals."""
     sized = [(name, _bigrams(text)) for name, text in templates]
@@ -63,14 +100,26 @@ def find_licenses(docs: DataFrame, threshold: float = 0.8, templates=TEMPLATES)
     least = min(len(b) for _, b in sized) * threshold / (2 - threshold)
     most = max(len(b) for _, b in sized) * (2 - threshold) / threshold
     text = F.coalesce("text", F.lit(""))
-    units = F.array_distinct(F.concat(F.split(text, r"\r?\n"), F.split(text, r"\r?\n\s*\n")))
+    places: dict[str, set[tuple[int, int]]] = {}
+    for _, notice in templates:
+        for b, at in _rare_bigrams(notice, threshold).items() if _bigrams(notice) else ():
+            places.setdefault(b, set()).update((i, len(_words(notice))) for i in at)
+    telling = sorted({max(b.split(), key=lambda x: (x not in FREQUENT, len(x))) for b in places})
+    low = F.lower(text)
+    d = docs.select("doc_id", text.alias("text")).filter(reduce(or_, [F.contains(low, F.lit(x)) for x in telling]))
+    d = d.select("doc_id", "text", F.explode(F.array(normalised_words(F.col("text")))).alias("words"))
+    # Without a rare bigram no line or paragraph can match either.
+    d = d.select("doc_id", "text", F.explode(F.array(_windows("words", places))).alias("windows")).filter(F.size("windows") > 0)
+    units = F.array_distinct(F.concat(F.split("text", r"\r?\n"), F.split("text", r"\r?\n\s*\n")))
+    marked = lambda texts, whole: F.transform(texts, lambda x: F.struct(x.alias("notice"), F.lit(whole).alias("whole")))
+    units = F.concat(marked(units, True), marked(F.col("windows"), False))
     # n distinct words make n - 1 distinct bigrams at least, which bounds the set before it is built.
-    u = docs.select("doc_id", F.explode(F.filter(units, lambda x: F.length(x) > 2 * least)).alias("notice"))
+    u = d.select("doc_id", F.explode(F.filter(units, lambda x: F.length(x["notice"]) > 2 * least)).alias("u")).select("doc_id", "u.*")
     # Generators keep the optimizer from working out words and bigrams anew at every use.
-    u = u.select("doc_id", "notice", F.explode(F.array(normalised_words(F.col("notice")))).alias("w"))
+    u = u.select("doc_id", "notice", "whole", F.explode(F.array(normalised_words(F.col("notice")))).alias("w"))
     u = u.filter((F.size("w") > max(1, least)) & (F.size(F.array_distinct("w")) <= most + 1))
     pairs = F.transform(F.slice("w", F.lit(1), F.size("w") - 1), lambda x, i: F.concat_ws(" ", x, F.get("w", i + 1)))
-    u = u.select("doc_id", "notice", F.explode(F.array(F.array_distinct(pairs))).alias("b"))
+    u = u.select("doc_id", "notice", "whole", F.explode(F.array(F.array_distinct(pairs))).alias("b"))
     u = u.filter(F.size("b").between(int(least), int(most) + 1))
     scored = []
     for name, b in sized:
@@ -78,6 +127,6 @@ def find_licenses(docs: DataFrame, threshold: float = 0.8, templates=TEMPLATES)
         near = F.size("b").between(len(b) * threshold / (2 - threshold), len(b) * (2 - threshold) / threshold)
         dice = F.when(near, 2.0 * F.size(F.array_intersect("b", known)) / (F.size("b") + len(b)))
         scored.append(F.struct(F.lit(name).alias("license"), dice.alias("dice")))
-    hits = u.select("doc_id", "notice", F.explode(F.array(*scored)).alias("s")).filter(F.col("s.dice") >= threshold)
-    best = hits.groupBy("doc_id", "s.license").agg(F.max(F.struct("s.dice", "notice")).alias("m"))
+    hits = u.select("doc_id", "notice", "whole", F.explode(F.array(*scored)).alias("s")).filter(F.col("s.dice") >= threshold)
+    best = hits.groupBy("doc_id", "s.license").agg(F.max(F.struct("s.dice", "whole", "notice")).alias("m"))
     return best.select("doc_id", "license", "m.dice", "m.notice")

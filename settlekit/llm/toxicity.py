@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import comb, exp
 
 import numpy as np
@@ -33,6 +33,8 @@ MAX_WORD = 40
 PREFIXES = (4, 5, 6)
 MAX_WORD_WEIGHTS = 5_000
 KNOWN_WORDS = 300_000
+# Letters counted at once, which bounds a worker's memory.
+SLICE = 1 << 20
 
 
 def _plain(byte: int) -> int:
@@ -50,12 +52,31 @@ SPACED = re.compile(r"(?<!\S)(?:[a-z0-9@$!|][ ._*-]){3,}[a-z0-9@$!|](?![a-z0-9])
 THRICE = re.compile(r"([a-z])\1\1+")
 
 
+def _slices(texts: Iterable[str | None]) -> Iterator[str]:
+    """All texts, joined by spaces, in slices of at most ``SLICE`` letters; each repeats the last two of the one before."""
+    joined, size = [], 0
+    for text in texts:
+        if text:
+            joined.append(text)
+            size += len(text)
+        if size > SLICE:
+            yield from _cut("  ".join(joined))
+            joined, size = [], 0
+    yield from _cut("  ".join(joined))
+
+
+def _cut(text: str) -> Iterator[str]:
+    text = f"  {text} "
+    for start in range(0, len(text) - 2, SLICE - 2):
+        yield text[start : start + SLICE]
+
+
 def _trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     total = np.zeros(27**3, dtype=np.int64)
     for batch in batches:
-        text = "  ".join(t for t in batch["text"] if t)
-        s = np.frombuffer(f"  {text} ".encode("latin-1", "replace").translate(SYMBOL), dtype=np.uint8).astype(np.int32)
-        total += np.bincount(s[:-2] * 729 + s[1:-1] * 27 + s[2:], minlength=27**3)
+        for text in _slices(batch["text"]):
+            s = np.frombuffer(text.encode("latin-1", "replace").translate(SYMBOL), dtype=np.uint8).astype(np.int32)
+            total += np.bincount(s[:-2] * 729 + s[1:-1] * 27 + s[2:], minlength=27**3)
     yield pd.DataFrame({"code": np.flatnonzero(total), "n": total[total > 0]})
 
 

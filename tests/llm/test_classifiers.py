@@ -1,10 +1,13 @@
 """Held-out accuracy of the classifiers, and disguised words."""
 
 import os
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 
 from settlekit.llm.quality_classifier import score_quality
+from settlekit.llm import toxicity
 from settlekit.llm.toxicity import character_model, restore, score_toxicity
 
 
@@ -40,3 +43,13 @@ def test_disguised_words_are_restored(spark):
     model = character_model(spark.createDataFrame([(text,), (None,)], "text string"))
     assert [restore(w, model) for w in ("g4rden", "gaaaarden", "fl0w3r5", "h-o-u-s-e")] == ["garden", "garden", "flowers", "house"]
     assert character_model(spark.createDataFrame([], "text string")).shape == (27, 27, 27)
+
+
+def test_trigrams_are_counted_across_slices(monkeypatch):
+    monkeypatch.setattr(toxicity, "SLICE", 50)
+    texts = ["ab", None, "", "the garden " * 30, "x" * 120, "end"]
+    got = next(toxicity._trigrams(iter([pd.DataFrame({"text": texts})])))
+    want = Counter(a + b + c for t in texts if t for s in [f"  {t} "] for a, b, c in zip(s, s[1:], s[2:]) if c != " " or b != " ")
+    letters = " abcdefghijklmnopqrstuvwxyz"
+    found = {letters[k // 729] + letters[k // 27 % 27] + letters[k % 27]: n for k, n in zip(got["code"], got["n"])}
+    assert {k: n for k, n in found.items() if k[1:] != "  "} == want

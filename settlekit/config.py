@@ -46,6 +46,23 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder of any file system Spark can reach; none if it doesn't exist."""
+    files, location = _file_system(spark, path)
+    return [f.getPath().getName() for f in files.listStatus(location)] if files.exists(location) else []
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller has written itself."""
+    files, location = _file_system(spark, path)
+    files.delete(location, True)
+
+
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared work folder and read it back.
 

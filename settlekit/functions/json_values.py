@@ -23,6 +23,12 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def ends_as_object(text: Column) -> Column:
+    """Whether nothing but white space follows the last closing brace. The parsers stop at
+    the end of the first value and don't look at what comes after it."""
+    return text.rlike(r"\}[ \t\r\n]*\z")
+
+
 def field(v: Column, name: str) -> Column:
     """The value under a top-level key as a VARIANT; SQL null when absent or when
     ``v`` is not an object, a VARIANT null when the JSON value is null."""
@@ -44,10 +50,6 @@ def is_number(t: Column) -> Column:
     return t.isin(*_INTEGRAL_TYPES, *_FLOATING_TYPES) | t.startswith("DECIMAL")
 
 
-def is_integral_number(t: Column) -> Column:
-    return t.isin(*_INTEGRAL_TYPES) | t.rlike(r"^DECIMAL\([0-9]+,0\)$")
-
-
 def text_or_number(v: Column) -> Column:
     """Text of a JSON string or number; null for any other JSON type or when absent."""
     t = json_type(v)

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from settlekit.config import scratch_path
 from settlekit.operators import orders as O
-from settlekit.plans import graphs, lines, reports, topic
+from settlekit.plans import billing, graphs, lines, replay, reports, topic
 from settlekit.plans.settle import Settlement, settle
-from settlekit.sinks.tables import append_run, merge_stock, write_settlement
+from settlekit.sinks.tables import append_run, entered_runs, merge_stock, write_settlement
 from settlekit.sources import commodity as C
 from settlekit.sources import ledger as L
 from settlekit.sources import rates as R
@@ -24,7 +24,7 @@ from settlekit.sources.tables import Inputs, load_inputs
 
 # Settlements by session, so that a new session never meets tables of an ended one.
 _SETTLED: WeakKeyDictionary[SparkSession, dict[tuple, Settlement]] = WeakKeyDictionary()
-_WRITTEN: WeakKeyDictionary[SparkSession, dict[tuple, dict[str, DataFrame]]] = WeakKeyDictionary()
+_WRITTEN: WeakKeyDictionary[SparkSession, dict[tuple, tuple[str, dict[str, DataFrame]]]] = WeakKeyDictionary()
 
 
 def _inputs_as_of(spark: SparkSession, folder: str) -> tuple:
@@ -53,11 +53,15 @@ def settlement(spark: SparkSession, folder: str, *, unknown_commodity: str = "er
 
 def written(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The tables that the settlement of ``folder`` was written to, once per session."""
-    key, tables = _inputs_as_of(spark, folder), _WRITTEN.setdefault(spark, {})
-    if key not in tables:
+    return _written_runs(spark, folder)[1]
+
+
+def _written_runs(spark: SparkSession, folder: str) -> tuple[str, dict[str, DataFrame]]:
+    key, runs = _inputs_as_of(spark, folder), _WRITTEN.setdefault(spark, {})
+    if key not in runs:
         out = scratch_path(spark, "settlement")
-        tables[key] = write_settlement(settlement(spark, folder), _inputs(spark, folder).requests, out, "1")
-    return tables[key]
+        runs[key] = out, write_settlement(settlement(spark, folder), _inputs(spark, folder).requests, out, "1")
+    return runs[key]
 
 
 def _inputs(spark: SparkSession, folder: str) -> Inputs:
@@ -124,6 +128,22 @@ def reply_sink(spark: SparkSession, folder: str) -> DataFrame:
     return written(spark, folder)["replies"]
 
 
+def replay_outage_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Settles orders of an exchange-rate outage again and writes them as the run after the settlement's."""
+    inp, (out, _) = _inputs(spark, folder), _written_runs(spark, folder)
+    replayed = replay.replay_outage(settlement(spark, folder), inp.rate_documents)
+    write_settlement(replayed, inp.requests, out, str(len(entered_runs(spark, out)) + 1))
+    return replay.replay_outcomes(replayed)
+
+
+def invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return billing.invoice_lines(settlement(spark, folder))
+
+
+def double_charges(spark: SparkSession, folder: str) -> DataFrame:
+    return billing.double_charges(settlement(spark, folder))
+
+
 def stock_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reports.stock_audit(settlement(spark, folder))
 
@@ -397,7 +417,10 @@ def _settlement_stream(spark: SparkSession, folder: str):
         return streamed[key]
     inp = _inputs(spark, folder)
     out, checkpoint = _stream_folders(spark, "settlement-stream")
-    stream = SettlementStream(spark, out, inp.commodity, inp.rate_documents, inp.ledger, inp.opening_totals)
+    partitions = [r[0] for r in inp.requests.select("partition").distinct().collect()]
+    stream = SettlementStream(
+        spark, out, inp.commodity, inp.rate_documents, inp.ledger, inp.opening_totals, partitions=partitions
+    )
     run_to_end(stream, request_stream(spark, _topic_files(folder)), checkpoint)
     streamed[key] = stream
     return stream
@@ -411,6 +434,10 @@ def stream_state(spark: SparkSession, folder: str) -> DataFrame:
     return _settlement_stream(spark, folder).state()
 
 
+def stream_replies(spark: SparkSession, folder: str) -> DataFrame:
+    return _settlement_stream(spark, folder).latest_replies()
+
+
 def stream_intake_windows(spark: SparkSession, folder: str) -> DataFrame:
     return _settlement_stream(spark, folder).intake_windows()
 

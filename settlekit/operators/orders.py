@@ -53,7 +53,7 @@ def decode(requests: DataFrame, topic_partitions: int = schemas.TOPIC_PARTITIONS
     """
     # Read as the only element of an array: text after the object then breaks the array.
     order = F.from_json(
-        F.concat(F.lit("["), "value", F.lit("]")), f"array<struct<{ORDER_SCHEMA}>>", {"allowSingleQuotes": "false"}
+        F.concat(F.lit("["), "value", F.lit("]")), f"array<struct<{ORDER_SCHEMA}>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     )
     stage = requests.select(
         position(F.col("partition"), F.col("offset"), topic_partitions).alias("seq"),
@@ -61,7 +61,7 @@ def decode(requests: DataFrame, topic_partitions: int = schemas.TOPIC_PARTITIONS
         "offset",
         F.col("key").alias("rid"),
         "timestamp",
-        order.alias("_all"),
+        F.when(J.ends_as_object(F.col("value")), order).alias("_all"),
     ).withColumn("_o", F.when(F.size("_all") == 1, F.get("_all", F.lit(0)))).select(
         "seq",
         "partition",

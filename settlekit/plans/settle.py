@@ -204,11 +204,7 @@ def prepare_records(
     requests: DataFrame, rate_documents: DataFrame, topic_partitions: int = schemas.TOPIC_PARTITIONS
 ) -> DataFrame:
     """Distinct decoded records with their rate version and the buyer's rate."""
-    recs = R.as_of(O.decoded_records(requests, topic_partitions), rate_documents)
-    rate_cols = [F.col(c) for c in R.RATE_COLUMNS]
-    return recs.withColumn(
-        "init_rate", F.when(F.col("valid") & F.col("usable"), R.lookup(F.col("initiator"), *rate_cols))
-    )
+    return R.with_buyer_rate(R.as_of(O.decoded_records(requests, topic_partitions), rate_documents))
 
 
 def price_lines(candidates: DataFrame, commodity: DataFrame) -> DataFrame:
@@ -343,6 +339,23 @@ def settle(
         last_id = 0 if ledger is None else int(last_result_id(ledger).first()["last_id"])
 
     records = cut_lineage(prepare_records(requests, rate_documents, topic_partitions))
+    return settle_records(
+        records, commodity, last_id, opening_totals, unknown_commodity=unknown_commodity, bucket_width=bucket_width, hot_rows=hot_rows
+    )
+
+
+def settle_records(
+    records: DataFrame,
+    commodity: DataFrame,
+    last_id: int,
+    opening_totals: DataFrame | None = None,
+    *,
+    unknown_commodity: str = "error",
+    bucket_width: int = SEQ_BUCKET,
+    hot_rows: int | None = None,
+) -> Settlement:
+    """:func:`settle` for decoded records that already carry their exchange rates (see
+    :func:`prepare_records`)."""
     candidates = records.filter(F.col("valid") & ~F.col("negative") & F.col("usable"))
     lines = cut_lineage(price_lines(candidates, commodity))
 

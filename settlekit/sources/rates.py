@@ -27,7 +27,7 @@ def versions(rate_documents: DataFrame) -> DataFrame:
     """
     docs = rate_documents.dropDuplicates(["valid_from"])
     v = J.parse(F.col("document"))
-    is_object = F.coalesce(J.json_type(v).startswith("OBJECT"), F.lit(False))
+    is_object = F.coalesce(J.json_type(v).startswith("OBJECT") & J.ends_as_object(F.col("document")), F.lit(False))
     fields = {c: J.field(v, c) for c in schemas.REQUIRED_CURRENCIES}
     missing = [f.isNull() | (J.json_type(f) == "VOID") for f in fields.values()]
     values = {c: J.decimal_value(f) for c, f in fields.items()}
@@ -177,6 +177,32 @@ def as_of(records: DataFrame, rate_documents: DataFrame, ts_col: str = "timestam
     )
 
 
+def next_usable(records: DataFrame, rate_documents: DataFrame, ts_col: str = "timestamp") -> DataFrame:
+    """Attach to each record the first usable version after ``ts_col``, with the columns
+    of :func:`as_of`. A version serves the time since the usable one before it, listed by
+    hour as there; records before the first one's hour look in that hour."""
+    before = F.lag("valid_from").over(Window.orderBy("valid_from"))
+    serving = versions(rate_documents).filter("usable").withColumn("_since", before)
+    side = broadcast_if_small(
+        serving.select(
+            F.explode(F.sequence(_hour(F.coalesce("_since", "valid_from")), _hour(F.col("valid_from")))).alias("_h"), "_since", "valid_from", *RATE_COLUMNS
+        )
+    )
+    first_hour = serving.agg(F.min(_hour(F.col("valid_from")))).first()[0]
+    ts = F.col(ts_col)
+    keyed = records.withColumn("_rh", F.greatest(_hour(ts), F.lit(first_hour).cast("bigint")))
+    serves = (F.col("_rh") == F.col("_h")) & (ts < F.col("valid_from")) & (F.col("_since").isNull() | (ts >= F.col("_since")))
+    return keyed.join(side, serves, "left").select(
+        *records.columns, "valid_from", F.col("valid_from").isNotNull().alias("usable"), *RATE_COLUMNS
+    )
+
+
+def with_buyer_rate(records: DataFrame) -> DataFrame:
+    """Decoded records with their rates, and ``init_rate``: that of the buyer's currency."""
+    rate = lookup(F.col("initiator"), *[F.col(c) for c in RATE_COLUMNS])
+    return records.withColumn("init_rate", F.when(F.col("valid") & F.col("usable"), rate))
+
+
 def rates_as_of(records: DataFrame, rate_documents: DataFrame) -> DataFrame:
     return as_of(records.select("partition", "offset", "timestamp"), rate_documents).select(
         "partition", "offset", "valid_from", "usable", *RATE_COLUMNS

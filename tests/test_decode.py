@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import serial_model as M
 from settlekit import schemas
 from settlekit.operators import orders as O
+from settlekit.sources.rates import rate_document_check
 
 T0 = dt.datetime(2026, 3, 2, 1, 0, tzinfo=dt.timezone.utc)
 
@@ -37,6 +38,10 @@ MESSAGES = [
     '{"user_id": "7", "initiator": "RMB", "time": 1, "items": []} xyz',
     '{"user_id": "7", "initiator": "RMB", "time": 1, "items": []}{"user_id": "7", "initiator": "RMB", "time": 1, "items": []}',
     '{"user_id": "7", "initiator": "RMB", "time": 1, "items": []}, {"user_id": "7", "initiator": "RMB", "time": 1, "items": []}',
+    '{"user_id": "7", "initiator": "RMB", "time": 1, "items": []}]',
+    '{"user_id": "7", "initiator": "RMB", "time": 1, "items": []} ] junk',
+    '{"user_id": NaN, "initiator": "RMB", "time": 1, "items": []}',
+    '{"user_id": "7", "initiator": "RMB", "time": 1, "items": []} \n',
     "{'user_id': '7', 'initiator': 'RMB', 'time': 1, 'items': []}",
     '{"user_id": "7", "initiator": "RMB", "time": 1, "items": [{"id": "12\\n", "number": 1}]}',
     '{"user_id": "7", "initiator": "RMB", "time": "5\\n", "items": []}',
@@ -64,6 +69,14 @@ def test_decode_matches_model(spark):
             assert g["items"] is None and g["user_id"] is None, m
 
 
+def test_text_after_a_rate_document_makes_it_unusable(spark):
+    good = '{"RMB": "2.0", "USD": 12, "JPY": "0.15", "EUR": " 9 "}'
+    docs = [good, good + " xyz", good + "]", good + " \n", "{bad"]
+    df = spark.createDataFrame([(T0 + dt.timedelta(hours=i), d) for i, d in enumerate(docs)], schemas.RATE_DOCUMENTS)
+    got = rate_document_check(df).orderBy("valid_from").select("problem").collect()
+    assert [r[0] for r in got] == [None, "not_json", "not_json", None, "not_json"]
+
+
 def test_sorted_items_numeric_and_stable(spark):
     df = spark.createDataFrame(
         [([("10", 10, 1), ("9", 9, 1), ("007", 7, 1), ("7", 7, 2)],)], "items array<struct<id:string,commodity_id:bigint,number:int>>"

@@ -22,6 +22,10 @@ taken by an accepted order that comes *after* an undecided one never wrongly rej
 it: rule 1 left room for every undecided order before the accepted one. Commodities
 whose remaining demand fits their stock can never fail anyone and drop out early.
 
+Rounds grow with the longest chain of orders that wait for one another, while most orders
+are decided in the first few. Once no more than ``FINISH_ROWS`` rows are undecided, one
+task serves them in order, which ends a chain of any length at once.
+
 Each round is a handful of shuffles over the undecided rows only. When a commodity has
 more undecided rows than one task should hold, the round splits the running sums by
 seq bucket (as :mod:`settlekit.operators.prefix` does), so a flash-sale commodity named
@@ -33,6 +37,7 @@ from __future__ import annotations
 
 import logging
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,16 +49,38 @@ log = logging.getLogger(__name__)
 
 
 def contended_commodities(demand: DataFrame, stock: DataFrame) -> DataFrame:
-    """Commodities whose total demand exceeds their stock: (commodity_id, stock)."""
-    totals = demand.groupBy("commodity_id").agg(F.sum("demand").alias("_total"))
+    """Commodities whose total demand exceeds their stock: (commodity_id, stock, _rows),
+    with their number of rows."""
+    totals = demand.groupBy("commodity_id").agg(F.sum("demand").alias("_total"), F.count("*").alias("_rows"))
     return totals.join(stock, "commodity_id").filter(F.col("_total") > F.col("stock")).select(
-        "commodity_id", "stock"
+        "commodity_id", "stock", "_rows"
     )
 
 
 # A commodity with more undecided rows than this is split into seq buckets for its
 # running sums; below it one task per commodity is cheaper (fewer shuffles).
 HOT_COMMODITY_ROWS = 2_000_000
+# With no more rows than this (a few MB) left to decide, one task serves them in order.
+FINISH_ROWS = 50_000
+
+
+def _serve_in_order(rows: pd.DataFrame) -> pd.DataFrame:
+    """Decides orders one at a time. ``fresh`` rows are of accepted orders whose demand is yet to leave the stock."""
+    left = dict(zip(rows["commodity_id"], rows["stock"]))
+    verdicts = []
+    rows = rows.sort_values("seq")
+    orders: dict[int, list[tuple[int, int]]] = {}
+    for seq, commodity, demand in zip(rows["seq"], rows["commodity_id"], rows["demand"]):
+        orders.setdefault(seq, []).append((commodity, demand))
+    accepted_before = set(rows["seq"][rows["fresh"]])
+    for seq, wants in orders.items():
+        served = seq in accepted_before or all(demand <= left[commodity] for commodity, demand in wants)
+        if served:
+            for commodity, demand in wants:
+                left[commodity] -= demand
+        if seq not in accepted_before:
+            verdicts.append((seq, served))
+    return pd.DataFrame(verdicts, columns=["seq", "accepted"]).astype({"seq": "int64", "accepted": "bool"})
 
 
 def _score_plain(rows: DataFrame) -> DataFrame:
@@ -116,6 +143,7 @@ def allocate(
     stock: DataFrame,
     bucket_width: int = SEQ_BUCKET,
     hot_rows: int = HOT_COMMODITY_ROWS,
+    finish_rows: int = FINISH_ROWS,
 ) -> DataFrame:
     """Decide which orders are accepted.
 
@@ -139,18 +167,24 @@ def allocate(
         "demand",
         F.lit(False).alias("fresh"),
         "stock",
-        F.count("*").over(Window.partitionBy("commodity_id")).alias("_rows"),
+        "_rows",
     )
     rows = cut_lineage(rows, "alloc-rows")
     round_tables: list[str] = []
     rounds = 0
+    finished = spark.createDataFrame([], "seq bigint, accepted boolean")
     while True:
         stats = rows.agg(
             F.coalesce(F.sum((~F.col("fresh")).cast("long")), F.lit(0)).alias("undecided"),
             F.coalesce(F.max("_rows"), F.lit(0)).alias("hottest"),
+            F.count("*").alias("rows"),
         ).first()
         if stats["undecided"] == 0:
             break
+        if stats["rows"] <= finish_rows:
+            last = rows.select("seq", "commodity_id", "demand", "fresh", "stock")
+            finished = last.groupBy().applyInPandas(_serve_in_order, "seq bigint, accepted boolean")
+            break
         rounds += 1
         log.info("allocation round %d: %d undecided rows, largest commodity %d rows", rounds, stats["undecided"], stats["hottest"])
         base = rows.drop("_rows")
@@ -198,7 +232,7 @@ def allocate(
         )
     else:
         verdicts = spark.createDataFrame([], "seq bigint, accepted boolean")
-    decided = orders.select("seq").join(verdicts, "seq", "left").select(
+    decided = orders.select("seq").join(verdicts.unionByName(finished), "seq", "left").select(
         "seq", F.coalesce(F.col("accepted"), F.lit(True)).alias("accepted")
     )
     return cut_lineage(decided, "verdicts")

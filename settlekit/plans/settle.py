@@ -322,6 +322,7 @@ def settle(
     topic_partitions: int = schemas.TOPIC_PARTITIONS,
     bucket_width: int = SEQ_BUCKET,
     hot_rows: int | None = None,
+    finish_rows: int | None = None,
 ) -> Settlement:
     """Settle every record of ``requests`` as one-at-a-time processing in ascending
     offset, then partition, would.
@@ -331,7 +332,8 @@ def settle(
     ``unknown_commodity="reject"`` an order whose first failing line names an unknown
     commodity is rejected (and takes a result id) instead of failing. ``hot_rows``
     overrides the row count above which a commodity's running sums are split into
-    seq buckets (``bucket_width`` wide).
+    seq buckets (``bucket_width`` wide), ``finish_rows`` the one below which the last
+    undecided orders are served in one task.
     """
     if unknown_commodity not in ("error", "reject"):
         raise ValueError("unknown_commodity must be 'error' or 'reject'")
@@ -340,7 +342,8 @@ def settle(
 
     records = cut_lineage(prepare_records(requests, rate_documents, topic_partitions))
     return settle_records(
-        records, commodity, last_id, opening_totals, unknown_commodity=unknown_commodity, bucket_width=bucket_width, hot_rows=hot_rows
+        records, commodity, last_id, opening_totals, unknown_commodity=unknown_commodity, bucket_width=bucket_width,
+        hot_rows=hot_rows, finish_rows=finish_rows,
     )
 
 
@@ -353,6 +356,7 @@ def settle_records(
     unknown_commodity: str = "error",
     bucket_width: int = SEQ_BUCKET,
     hot_rows: int | None = None,
+    finish_rows: int | None = None,
 ) -> Settlement:
     """:func:`settle` for decoded records that already carry their exchange rates (see
     :func:`prepare_records`)."""
@@ -378,7 +382,7 @@ def settle_records(
     )
     demand = cut_lineage(demand)
     stock = demand.select("commodity_id", "stock").dropDuplicates(["commodity_id"])
-    extra = {} if hot_rows is None else {"hot_rows": hot_rows}
+    extra = {k: v for k, v in (("hot_rows", hot_rows), ("finish_rows", finish_rows)) if v is not None}
     verdicts = allocate(competing, demand.select("seq", "commodity_id", "demand"), stock, bucket_width, **extra)
     accepted_seq = verdicts.filter("accepted").select("seq")
     accepted_demand = demand.join(accepted_seq, "seq", "left_semi").select("seq", "commodity_id", "demand")

@@ -98,11 +98,11 @@ def test_ids_continue_after_ledger_and_latest_reply_wins(spark):
     assert [(r["rid"], r["reply"]) for r in s.replies().collect()] == [("r0", "12")]
 
 
-def test_long_chain_alternates(spark):
-    n = 40
+@pytest.mark.parametrize("n, options", [(40, {"finish_rows": 0}), (2000, {})])
+def test_long_chain_alternates(spark, n, options):
     com = spark.createDataFrame([(i, Decimal("1.00"), "RMB", 1) for i in range(n + 1)], schemas.COMMODITY)
     req = requests_df(spark, [order("RMB", [(i, 1), (i + 1, 1)]) for i in range(n)])
-    got = {r["offset"]: r["status"] for r in settle(req, com, rates_df(spark)).settle_orders().collect()}
+    got = {r["offset"]: r["status"] for r in settle(req, com, rates_df(spark), **options).settle_orders().collect()}
     assert got == {i: ("accepted" if i % 2 == 0 else "rejected") for i in range(n)}
 
 
@@ -134,15 +134,17 @@ def _check_against_model(spark, catalogue, values, **options):
         assert (g["status"], g["reason"], g["result_id"], g["paid"]) == (e["status"], e["reason"], e["result_id"], e["paid"]), off
 
 
-def test_random_contests_match_serial_model(spark):
+@pytest.mark.parametrize("finish_rows", [0, 250])
+def test_random_contests_match_serial_model(spark, finish_rows):
+    # Decided by rounds alone, and by rounds until few rows are left.
     catalogue, values = _random_cases(11, 150)
-    _check_against_model(spark, catalogue, values)
+    _check_against_model(spark, catalogue, values, finish_rows=finish_rows)
 
 
 def test_split_running_sums_match_serial_model(spark):
     # Every commodity counts as hot and buckets hold a few offsets each.
     catalogue, values = _random_cases(23, 100)
-    _check_against_model(spark, catalogue, values, hot_rows=0, bucket_width=8000)
+    _check_against_model(spark, catalogue, values, hot_rows=0, bucket_width=8000, finish_rows=0)
 
 
 @settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

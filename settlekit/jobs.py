@@ -16,7 +16,7 @@ from settlekit.config import scratch_path
 from settlekit.operators import orders as O
 from settlekit.plans import billing, graphs, lines, replay, reports, topic
 from settlekit.plans.settle import Settlement, settle
-from settlekit.sinks.tables import append_run, entered_runs, merge_stock, write_settlement
+from settlekit.sinks.tables import append_run, entered_runs, write_settlement
 from settlekit.sources import commodity as C
 from settlekit.sources import ledger as L
 from settlekit.sources import rates as R
@@ -72,6 +72,8 @@ def _inputs(spark: SparkSession, folder: str) -> Inputs:
 
 
 def settle_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcomes of all records, after every table of the run has been written."""
+    written(spark, folder)
     return settlement(spark, folder).settle_orders()
 
 
@@ -121,7 +123,7 @@ def result_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inventory_sink(spark: SparkSession, folder: str) -> DataFrame:
-    return merge_stock(_inputs(spark, folder).commodity, written(spark, folder)["stock"])
+    return written(spark, folder)["catalogue"]
 
 
 def reply_sink(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +134,8 @@ def replay_outage_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Settles orders of an exchange-rate outage again and writes them as the run after the settlement's."""
     inp, (out, _) = _inputs(spark, folder), _written_runs(spark, folder)
     replayed = replay.replay_outage(settlement(spark, folder), inp.rate_documents)
-    write_settlement(replayed, inp.requests, out, str(len(entered_runs(spark, out)) + 1))
+    if "2" not in entered_runs(spark, out):
+        write_settlement(replayed, inp.requests, out, "2")
     return replay.replay_outcomes(replayed)
 
 
@@ -363,6 +366,8 @@ def rate_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rate_document_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation of all versions; unusable documents also go to a review table."""
+    append_run(R.unusable_versions(_inputs(spark, folder).rate_documents), scratch_path(spark, "review"), "rate_documents", "1")
     return R.rate_document_check(_inputs(spark, folder).rate_documents)
 
 

@@ -79,7 +79,7 @@ def test_replay_after_an_outage_and_runs_that_follow_each_other(spark, settled,
     assert entered_runs(spark, folder) == ["1"] and read_table(spark, folder, "results").count() == 6
     write_settlement(replayed, requests, folder, "2")
     assert read_table(spark, folder, "results").count() == 9
-    stock, totals, last_id = opening_of_next_run(spark, folder, first.catalogue)
+    stock, totals, last_id = opening_of_next_run(spark, folder)
     assert last_id == 9
     assert {r["id"]: r["inventory"] for r in stock.collect()} == {1: 0, 2: 3, 3: 3, 4: 0, 10: 1, 11: 1}
     assert {r["initiator"]: Decimal(r["amount"]) for r in totals.collect()} == {"EUR": Decimal("1.01"), "USD": Decimal("4.50"), "RMB": Decimal("150.00")}

@@ -9,7 +9,7 @@ import pytest
 from settlekit.config import scratch_path
 from settlekit.operators.components import connected_components
 from settlekit.plans.reports import utc_day, utc_hour
-from settlekit.sinks.tables import TABLES, merge_stock, read_table, write_settlement
+from settlekit.sinks.tables import TABLES, read_table, write_settlement
 
 
 def _settled(spark, first_id, stock):
@@ -32,8 +32,7 @@ def test_runs_are_appended_and_stock_is_merged(spark):
     rows = read_table(spark, folder, "results").orderBy("run").collect()
     assert [(r["id"], r["run"]) for r in rows] == [("1", 1), ("2", 2)]
     assert read_table(spark, folder, "quarantine").count() == 2 and read_table(spark, folder, "stock").count() == 2
-    catalogue = spark.createDataFrame([(1, 2.0, "USD", 4), (2, 2.0, "USD", None)], "id bigint, price double, currency string, inventory bigint")
-    merged = merge_stock(catalogue, second["stock"]).orderBy("id").collect()
+    merged = second["catalogue"].orderBy("id").collect()
     assert [(r["id"], r["inventory"], r["changed"]) for r in merged] == [(1, 3, True), (2, None, False)]
     with pytest.raises(Exception, match="exists"):
         write_settlement(_settled(spark, 3, 2), None, folder, "2")

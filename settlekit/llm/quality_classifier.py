@@ -70,7 +70,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, ma
     """``doc_id``, ``held_out``, ``score`` (probability of good quality) and ``predicted``.
 
     Without a trusted positive or an unlabelled text every score is the prior (0.5 if unknown)."""
-    stats = statistics(F.col("text"))
+    docs, stats = docs.select("doc_id", "text"), statistics(F.col("text"))
     names = list(stats)
     measured = lambda d, *more: d.select(*[c.cast("double").alias(k) for k, c in stats.items()], *more)
     known = measured(training_rows(docs, labels, "quality", max_training_docs), "label").toPandas()
@@ -87,7 +87,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, ma
         mid[-1], scale[-1] = 0, 1
         w = fit_pu((_features(positive) - mid) / scale, (both - mid) / scale, prior) / scale
         weights, intercept = w[:-1], w[-1] - float(mid[:-1] @ w[:-1])
-    d = measured(docs.select("doc_id", "text"), "doc_id")
+    d = measured(docs, "doc_id")
     g = F.lit(float(intercept))
     for i, k in enumerate(names):
         g = g + float(weights[i]) * F.col(k) + float(weights[i + len(names)]) * F.sqrt(F.greatest(F.col(k), F.lit(0.0)))

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from settlekit.llm.quality_classifier import score_quality
 from settlekit.llm import toxicity
@@ -25,7 +26,7 @@ def _accuracy(scores, labels, label):
 
 def test_quality(spark, data_dir):
     docs, labels = _tables(spark, data_dir)
-    scores = score_quality(docs, labels).cache()
+    scores = score_quality(docs.withColumn("label", F.lit("of the source")), labels).cache()
     assert scores.count() == docs.count() and scores.filter("score is null or score < 0 or score > 1").isEmpty()
     assert _accuracy(scores, labels, "quality") > 0.95
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from settlekit.config import scratch_path
 from settlekit.operators import orders as O
-from settlekit.plans import billing, graphs, lines, replay, reports, topic
+from settlekit.plans import billing, daily, graphs, lines, replay, reports, topic
 from settlekit.plans.settle import Settlement, settle
 from settlekit.sinks.tables import append_run, entered_runs, write_settlement
 from settlekit.sources import commodity as C
@@ -147,6 +147,41 @@ def double_charges(spark: SparkSession, folder: str) -> DataFrame:
     return billing.double_charges(settlement(spark, folder))
 
 
+def undercharged_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return billing.undercharged_orders(settlement(spark, folder), _inputs(spark, folder).rate_documents)
+
+
+def double_charge_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return replay.double_charge_impact(settlement(spark, folder))
+
+
+def mended_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Settles orders with mended messages and writes them as the run after the settlement's,
+    in tables of their own, since a replay after an outage may follow the same settlement."""
+    inp, out = _inputs(spark, folder), scratch_path(spark, "mended-orders")
+    mended = replay.settle_mended(settlement(spark, folder), inp.requests, inp.rate_documents)
+    write_settlement(settlement(spark, folder), inp.requests, out, "1")
+    write_settlement(mended, inp.requests, out, "2")
+    return replay.mended_outcomes(mended)
+
+
+def daily_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return daily.settle_by_day(_inputs(spark, folder), scratch_path(spark, "daily-runs"))
+
+
+def stock_movements(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.stock_movements(settlement(spark, folder))
+
+
+def currency_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.currency_exposure(settlement(spark, folder), _inputs(spark, folder).rate_documents)
+
+
+def rate_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    inp = _inputs(spark, folder)
+    return reports.rate_coverage(inp.requests, inp.rate_documents)
+
+
 def stock_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reports.stock_audit(settlement(spark, folder))
 

@@ -7,6 +7,8 @@ raw message, which may carry a long free-text note, is not shuffled).
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +41,17 @@ def _integer(text: Column, sql_type: str) -> Column:
     return F.when(text.rlike(J.INTEGER_TEXT), text.try_cast(sql_type))
 
 
-def decode(requests: DataFrame, topic_partitions: int = schemas.TOPIC_PARTITIONS) -> DataFrame:
+def _trimmed(text: Column) -> Column:
+    return F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
+
+
+def _mended_code(code: Column) -> Column:
+    """A currency code without outer white space and in capitals, if the rate lookup knows it then."""
+    plain = F.translate(_trimmed(code), string.ascii_lowercase, string.ascii_uppercase)
+    return F.when(plain.isin(*schemas.KNOWN_CODES), plain).otherwise(code)
+
+
+def decode(requests: DataFrame, topic_partitions: int = schemas.TOPIC_PARTITIONS, mend: bool = False) -> DataFrame:
     """Decode every landed record (copies included).
 
     Output: seq, partition, offset, rid, timestamp, valid, user_id, initiator, time,
@@ -50,7 +62,10 @@ def decode(requests: DataFrame, topic_partitions: int = schemas.TOPIC_PARTITIONS
     objects whose id and number are 32-bit integers, bare or quoted (an optional sign
     and digits, nothing else). Invalid records carry nulls in every decoded column.
     The message is parsed once, by ``from_json``; unknown keys are skipped unparsed.
+    With ``mend``, white space around time, ids and numbers is removed, and so are white
+    space and small letters of a currency code that is known without them.
     """
+    text, code = (_trimmed, _mended_code) if mend else (lambda c: c, lambda c: c)
     # Read as the only element of an array: text after the object then breaks the array.
     order = F.from_json(
         F.concat(F.lit("["), "value", F.lit("]")), f"array<struct<{ORDER_SCHEMA}>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -69,14 +84,14 @@ def decode(requests: DataFrame, topic_partitions: int = schemas.TOPIC_PARTITIONS
         "rid",
         "timestamp",
         J.variant_text_or_number(F.col("_o.user_id")).alias("_user_id"),
-        J.variant_text_or_number(F.col("_o.initiator")).alias("_initiator"),
-        _integer(F.col("_o.time"), "bigint").alias("_time"),
+        code(J.variant_text_or_number(F.col("_o.initiator"))).alias("_initiator"),
+        _integer(text(F.col("_o.time")), "bigint").alias("_time"),
         F.transform(
             F.col("_o.items"),
             lambda x: F.struct(
-                x["id"].alias("id"),
-                _integer(x["id"], "int").cast("bigint").alias("commodity_id"),
-                _integer(x["number"], "int").alias("number"),
+                text(x["id"]).alias("id"),
+                _integer(text(x["id"]), "int").cast("bigint").alias("commodity_id"),
+                _integer(text(x["number"]), "int").alias("number"),
             ),
         ).alias("_items"),
     )

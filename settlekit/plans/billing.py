@@ -56,3 +56,24 @@ def double_charges(s: Settlement) -> DataFrame:
         "partition", "offset", "rid", "user_id", "initiator", "result_id", "paid",
         F.col("_first.partition").alias("first_partition"), F.col("_first.offset").alias("first_offset"),
     )
+
+
+def undercharged_orders(s: Settlement, rate_documents: DataFrame) -> DataFrame:
+    """Accepted orders with lines that cost nothing because a known currency had the rate 0.
+
+    Such lines are priced again at their currency's last rate that wasn't 0, and ``due`` is
+    what the payment would have been more. It is null where no such rate came before."""
+    known = F.col("currency").isin(*schemas.KNOWN_CODES) & (F.col("price_rate") == 0)
+    free = s.lines.filter(known & (F.col("number") != 0) & (F.coalesce("price", F.lit(0)) != 0)).select("seq", "number", "price", "currency")
+    versions = s.records.select("seq", "valid_from", "init_rate")
+    priced = free.join(versions, "seq").join(broadcast_if_small(R.last_nonzero_rates(rate_documents)), "valid_from")
+    amount = money.line_amount(F.col("number"), F.col("price"), R.lookup(F.col("currency"), *[F.col(c) for c in R.RATE_COLUMNS]))
+    missed = priced.groupBy("seq", "init_rate").agg(
+        F.when(F.count_if(amount.isNull()) == 0, F.sum(amount)).cast(schemas.AMOUNT).alias("_missed")
+    )
+    right = money.convert(F.col("union_total") + F.col("_missed"), F.col("init_rate"))
+    billed = s.accepted().join(missed, "seq").join(s.cand.select("seq", "union_total"), "seq").withColumn("right_paid", right)
+    return billed.select(
+        "partition", "offset", "rid", "user_id", "initiator", "result_id", "paid", "right_paid",
+        (F.col("right_paid") - F.col("paid")).cast(schemas.PAID).alias("due"),
+    )

@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlekit import schemas
+from settlekit.config import broadcast_if_small
+from settlekit.operators import orders as O
 from settlekit.operators.prefix import SEQ_BUCKET, running_sum
 from settlekit.plans.settle import Settlement
+from settlekit.sources import rates as R
 
 
 def utc_day(timestamp: str) -> Column:
@@ -79,6 +82,48 @@ def stock_audit(s: Settlement) -> DataFrame:
     )
 
 
+def stock_movements(s: Settlement, bucket_width: int = SEQ_BUCKET) -> DataFrame:
+    """Stock card of every commodity: each accepted order that took units of it, with
+    the stock left right after."""
+    taken = s.accepted_demand.filter(F.col("demand") > 0)
+    run = running_sum(taken, ["commodity_id"], "seq", "demand", "_taken", bucket_width=bucket_width)
+    opening = s.catalogue.select(F.col("id").alias("commodity_id"), F.coalesce("inventory", F.lit(0)).alias("_open"))
+    keys = s.outcomes.select("seq", "partition", "offset")
+    return run.join(broadcast_if_small(opening), "commodity_id").join(keys, "seq").select(
+        "commodity_id", "partition", "offset", F.col("demand").alias("taken"), (F.col("_open") - F.col("_taken")).cast("bigint").alias("left")
+    )
+
+
+def currency_exposure(s: Settlement, rate_documents: DataFrame) -> DataFrame:
+    """Per currency: money taken from buyers who pay in it, value of the goods sold that
+    are priced in it, and the difference, also at the latest usable rates.
+
+    Both sides are added up per currency first, so a handful of rows meet."""
+    nothing = F.lit(0).cast(schemas.TOTAL)
+    received = s.accepted().groupBy(F.col("initiator").alias("currency")).agg(F.sum("paid").cast(schemas.TOTAL).alias("received"))
+    value = F.col("number").cast("decimal(10,0)") * F.coalesce("price", F.lit(0).cast(schemas.PRICE))
+    sold = _accepted_lines(s).groupBy("currency").agg(F.sum(value).cast(schemas.TOTAL).alias("sold"))
+    both = received.withColumn("sold", nothing).unionByName(sold.withColumn("received", nothing))
+    per = both.groupBy("currency").agg(F.sum("received").cast(schemas.TOTAL).alias("received"), F.sum("sold").cast(schemas.TOTAL).alias("sold"))
+    usable = R.versions(rate_documents).filter("usable")
+    latest = usable.agg(F.max_by(F.struct(*R.RATE_COLUMNS), "valid_from").alias("r")).first()["r"]
+    rates = [F.lit(latest[c] if latest else None).cast(schemas.RATE) for c in R.RATE_COLUMNS]
+    net = (F.col("received") - F.col("sold")).cast(schemas.TOTAL)
+    return per.select("currency", "received", "sold", net.alias("net"), R.lookup(F.col("currency"), *rates).alias("rate")).withColumn(
+        "net_union", (F.col("net").cast("decimal(25,2)") * F.col("rate")).cast(schemas.AMOUNT)
+    )
+
+
+def rate_coverage(requests: DataFrame, rate_documents: DataFrame) -> DataFrame:
+    """Share of records per hour and buyer currency that arrived under usable rates;
+    unreadable records form the group without a currency."""
+    records = R.as_of(O.decoded_records(requests).select("timestamp", "initiator"), rate_documents)
+    per = records.groupBy(utc_hour("timestamp").alias("hour"), "initiator").agg(
+        F.count("*").alias("records"), F.count_if("usable").alias("covered")
+    )
+    return per.withColumn("share", F.col("covered") / F.col("records"))
+
+
 def _accepted_lines(s: Settlement) -> DataFrame:
     acc = s.accepted().select("seq")
     return s.lines.join(acc, "seq", "left_semi")

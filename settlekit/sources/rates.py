@@ -197,6 +197,15 @@ def next_usable(records: DataFrame, rate_documents: DataFrame, ts_col: str = "ti
     )
 
 
+def last_nonzero_rates(rate_documents: DataFrame) -> DataFrame:
+    """For each usable version the latest rate of every currency, up to it, that isn't 0
+    (null if there was none)."""
+    upto = Window.orderBy("valid_from").rowsBetween(Window.unboundedPreceding, 0)
+    return versions(rate_documents).filter("usable").select(
+        "valid_from", *[F.last(F.nullif(F.col(c), F.lit(0)), ignorenulls=True).over(upto).cast(schemas.RATE).alias(c) for c in RATE_COLUMNS]
+    )
+
+
 def with_buyer_rate(records: DataFrame) -> DataFrame:
     """Decoded records with their rates, and ``init_rate``: that of the buyer's currency."""
     rate = lookup(F.col("initiator"), *[F.col(c) for c in RATE_COLUMNS])

@@ -11,6 +11,9 @@ template's bigrams that it holds at least one of its few rarest, so windows of t
 template's size are laid around these and compared like lines. A document without any
 of them has no notice at all.
 
+Notices of related licences differ in a word or two, such as the version. These words
+decide between them, so a passage counts for one licence only.
+
 A null or empty text has no notice. A document has one row per licence found, the
 best-matching unit first; repeated rows of a document count once. Everything runs as
 column expressions.
@@ -21,9 +24,9 @@ from __future__ import annotations
 import math
 import re
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Public licence notices, as documents state them.
@@ -36,7 +39,14 @@ TEMPLATES = (
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("LGPL-2.1", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
@@ -46,6 +56,9 @@ TEMPLATES = (
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
 )
 
+# The first licence's text holds the second's whole text.
+CONTAINS = (("BSD-3-Clause", "BSD-2-Clause"),)
+
 # Words that say little about a licence.
 FREQUENT = frozenset("a an and any are as at by for in is it of or that the this to under with".split())
 
@@ -59,6 +72,22 @@ def _bigrams(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(w, w[1:])})
 
 
+def _telling_apart(name: str, notice: str, templates) -> tuple[list[str], list[list[str]]]:
+    """Where notices of other licences are nearly the same, the words in which they differ
+    decide: those that a match must have, and groups of words that it can't have all of."""
+    mine, needed, foreign = set(_bigrams(notice)), set(), []
+    words = {x.strip(".") for x in _words(notice)}
+    for other, text in templates:
+        known = set(_bigrams(text))
+        if other == name or 2 * len(mine & known) < 1.2 * min(len(mine), len(known)):
+            continue
+        others = {x.strip(".") for x in _words(text)}
+        if len(words ^ others) <= 6:
+            needed |= words - others
+            foreign += [sorted(others - words)] if others - words else []
+    return sorted(needed), foreign
+
+
 def _rare_bigrams(text: str, threshold: float) -> dict[str, list[int]]:
     """Bigrams of which every match holds one, with their places in the template."""
     w = [x.strip(".") for x in _words(text)]
@@ -95,10 +124,9 @@ def find_licenses(docs: DataFrame, threshold: float = 0.8, templates=TEMPLATES)
     """``doc_id``, ``license``, ``dice`` and the matching ``notice`` (normalised where it is part of a line).
 
     Templates are a short fixed list, so they travel as literals."""
-    sized = [(name, _bigrams(text)) for name, text in templates]
-    sized = [(name, b) for name, b in sized if b]
-    least = min(len(b) for _, b in sized) * threshold / (2 - threshold)
-    most = max(len(b) for _, b in sized) * (2 - threshold) / threshold
+    sized = [(name, b, *_telling_apart(name, text, templates)) for name, text in templates if (b := _bigrams(text))]
+    least = min(len(b) for _, b, *_ in sized) * threshold / (2 - threshold)
+    most = max(len(b) for _, b, *_ in sized) * (2 - threshold) / threshold
     text = F.coalesce("text", F.lit(""))
     places: dict[str, set[tuple[int, int]]] = {}
     for _, notice in templates:
@@ -119,14 +147,21 @@ def find_licenses(docs: DataFrame, threshold: float = 0.8, templates=TEMPLATES)
     u = u.select("doc_id", "notice", "whole", F.explode(F.array(normalised_words(F.col("notice")))).alias("w"))
     u = u.filter((F.size("w") > max(1, least)) & (F.size(F.array_distinct("w")) <= most + 1))
     pairs = F.transform(F.slice("w", F.lit(1), F.size("w") - 1), lambda x, i: F.concat_ws(" ", x, F.get("w", i + 1)))
-    u = u.select("doc_id", "notice", "whole", F.explode(F.array(F.array_distinct(pairs))).alias("b"))
+    u = u.select("doc_id", "notice", "whole", "w", F.explode(F.array(F.array_distinct(pairs))).alias("b"))
     u = u.filter(F.size("b").between(int(least), int(most) + 1))
     scored = []
-    for name, b in sized:
+    for name, b, needed, foreign in sized:
         known = F.array(*[F.lit(x) for x in b])
         near = F.size("b").between(len(b) * threshold / (2 - threshold), len(b) * (2 - threshold) / threshold)
+        for word in needed:
+            near &= F.array_contains("w", word)
+        for group in foreign:
+            near &= ~reduce(and_, [F.array_contains("w", word) for word in group])
         dice = F.when(near, 2.0 * F.size(F.array_intersect("b", known)) / (F.size("b") + len(b)))
         scored.append(F.struct(F.lit(name).alias("license"), dice.alias("dice")))
     hits = u.select("doc_id", "notice", "whole", F.explode(F.array(*scored)).alias("s")).filter(F.col("s.dice") >= threshold)
     best = hits.groupBy("doc_id", "s.license").agg(F.max(F.struct("s.dice", "whole", "notice")).alias("m"))
-    return best.select("doc_id", "license", "m.dice", "m.notice")
+    part = reduce(or_, [(F.col("license") == small) & F.array_contains("all", large) for large, small in CONTAINS])
+    # Few documents have notices, and each has at most one row per licence here.
+    found = best.withColumn("all", F.collect_set("license").over(Window.partitionBy("doc_id"))).filter(~part)
+    return found.select("doc_id", "license", "m.dice", "m.notice")

@@ -29,6 +29,8 @@ from settlekit.llm.tokens import encoder, ids_crc32
 SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 # Pieces are gathered until they fill so many windows; a task holds no more at a time.
 GROUP_WINDOWS = 256
+# Very short pieces are divided once there are so many, as each one carries a sum per window.
+GROUP_PIECES = 16 * 2048
 
 
 def difference(lengths: list[int], windows: int) -> tuple[list[list[int]], int]:
@@ -123,7 +125,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, capaci
                         continue
                     waiting.append(piece)
                     waiting_sum += length
-                    if waiting_sum >= GROUP_WINDOWS * capacity:
+                    if waiting_sum >= GROUP_WINDOWS * capacity or len(waiting) >= GROUP_PIECES:
                         yield emit(waiting, pack([p[2] for p in waiting], capacity))
                         waiting, waiting_sum = [], 0
             yield emit(whole, [[i] for i in range(len(whole))])

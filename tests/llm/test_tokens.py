@@ -85,6 +85,12 @@ def test_windows_are_nearly_full():
     assert len(windows) * 2048 < 1.03 * sum(lengths)
 
 
+def test_many_empty_texts_fill_their_windows(spark, file):
+    docs = spark.range(100_000).selectExpr("id as doc_id", "'' as text").repartition(1)
+    per = pack_documents(docs.coalesce(1), file).groupBy("sequence_id").sum("length").collect()
+    assert sum(r[1] for r in per) == 100_000 and len(per) <= 4 + 100_000 / 2048
+
+
 def test_empty_tables(spark, file):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     folder = scratch_path(spark, "files")

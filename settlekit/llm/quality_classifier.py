@@ -2,8 +2,8 @@
 
 A linear model over surface statistics of a text minimises the non-negative unbiased risk
 of positive-unlabelled learning: the risk on unlabelled text, less what its positives
-contribute, is kept from going below zero. The class prior is the share of good texts
-among labelled training rows; no row labelled bad is learned from otherwise.
+contribute, is kept from going below zero. The class prior is estimated from the same two
+sets, so no row labelled bad is learned from at all.
 
 A null text counts as empty. Every input row gets a score, also empty ones. Statistics
 are column expressions; only a bounded sample of them comes to the driver for fitting.
@@ -66,26 +66,38 @@ def fit_pu(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: in
     return w
 
 
+def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Share of positives among unlabelled rows.
+
+    A region that holds a share p of the positives and u of the unlabelled rows allows a
+    prior of at most u / p. The regions are the top scores of a first model that separates
+    the two sets; each holds half of the positives at least, so that the ratio is steady."""
+    w = fit_pu(positive, unlabelled, 0.5)
+    of_positive, of_all = positive @ w, unlabelled @ w
+    limits = np.quantile(of_positive, np.linspace(0.01, 0.5, 50))
+    ratios = [(of_all >= t).mean() / (of_positive >= t).mean() for t in limits]
+    return float(np.clip(min(ratios), 0.01, 0.99))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, max_training_docs: int = MAX_TRAINING_DOCS) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (probability of good quality) and ``predicted``.
 
-    Without a trusted positive or an unlabelled text every score is the prior (0.5 if unknown)."""
+    Without a trusted positive or an unlabelled text every score is 0.5."""
     docs, stats = docs.select("doc_id", "text"), statistics(F.col("text"))
     names = list(stats)
     measured = lambda d, *more: d.select(*[c.cast("double").alias(k) for k, c in stats.items()], *more)
-    known = measured(training_rows(docs, labels, "quality", max_training_docs), "label").toPandas()
-    prior = float(known["label"].clip(0, 1).mean()) if len(known) else 0.5
-    prior = min(max(prior, 0.01), 0.99)
+    good = labels.filter("quality = 1")
+    positive = measured(training_rows(docs, good, "quality", max_training_docs)).toPandas()[names].to_numpy(dtype=float)
     some = docs.orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id").limit(max_training_docs).select(F.col("doc_id").alias("some_id")).distinct()
     unlabelled = measured(docs.join(F.broadcast(some), F.col("doc_id") == F.col("some_id"))).limit(2 * max_training_docs).toPandas()
-    positive = known.loc[known["label"] == 1, names].to_numpy(dtype=float)
     everything = unlabelled[names].to_numpy(dtype=float)
-    intercept, weights = np.log(prior / (1 - prior)), np.zeros(2 * len(names))
+    intercept, weights = 0.0, np.zeros(2 * len(names))
     if len(positive) and len(everything):
         both = _features(everything)
         mid, scale = both.mean(axis=0), both.std(axis=0) + 1e-6
         mid[-1], scale[-1] = 0, 1
-        w = fit_pu((_features(positive) - mid) / scale, (both - mid) / scale, prior) / scale
+        trusted, both = (_features(positive) - mid) / scale, (both - mid) / scale
+        w = fit_pu(trusted, both, class_prior(trusted, both)) / scale
         weights, intercept = w[:-1], w[-1] - float(mid[:-1] @ w[:-1])
     d = measured(docs, "doc_id")
     g = F.lit(float(intercept))

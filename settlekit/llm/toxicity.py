@@ -120,6 +120,32 @@ def restore(token: str, model: np.ndarray) -> str:
     return max((p + float(model[a, b, 0]), word) for (a, b), (p, word) in paths.items())[1]
 
 
+def separate(letters: str, model: np.ndarray) -> list[str]:
+    """Most likely words behind a phrase whose letters all stood apart: a word may end at every gap."""
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
+    for choices in map(lambda c: tuple(STANDS_FOR.get(c, c)), letters):
+        best: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        for (a, b), (p, before) in paths.items():
+            for letter in choices:
+                z = ord(letter) - 96
+                if not 0 < z < 27:
+                    continue
+                on = p + float(model[a, b, z])
+                if (b, z) not in best or on > best[b, z][0]:
+                    best[b, z] = (on, (letter, before))
+                if b:
+                    new = p + float(model[a, b, 0]) + float(model[b, 0, z])
+                    if (0, z) not in best or new > best[0, z][0]:
+                        best[0, z] = (new, (" " + letter, before))
+        paths = best or paths
+    _, last = max(((p + float(model[a, b, 0]), node) for (a, b), (p, node) in paths.items()), key=lambda x: x[0])
+    out = []
+    while last:
+        out.append(last[0])
+        last = last[1]
+    return "".join(reversed(out)).split()
+
+
 class Reader:
     """Words of texts as ``of`` sees them; keeps what it has found for each token."""
 
@@ -141,7 +167,9 @@ class Reader:
             return []
         plain = text.encode("latin-1", "replace").translate(PLAIN).decode("latin-1")
         tokens = set(plain.split())
-        tokens.update(re.sub(r"[ ._*-]", "", m[0]) for m in SPACED.finditer(plain))
+        for m in SPACED.finditer(plain):
+            letters = re.sub(r"[ ._*-]", "", m[0])
+            tokens.update((letters, *separate(letters, self.model)))
         known = self.known
         if len(known) > KNOWN_WORDS:
             known.clear()

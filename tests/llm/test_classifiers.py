@@ -7,9 +7,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from settlekit.llm.quality_classifier import score_quality
+from settlekit.llm.quality_classifier import class_prior, score_quality
 from settlekit.llm import toxicity
-from settlekit.llm.toxicity import character_model, restore, score_toxicity
+from settlekit.llm.toxicity import character_model, restore, score_toxicity, separate
 
 
 def _tables(spark, data_dir):
@@ -31,6 +31,22 @@ def test_quality(spark, data_dir):
     assert _accuracy(scores, labels, "quality") > 0.95
 
 
+def test_quality_needs_good_labels_only(spark, data_dir):
+    docs, labels = _tables(spark, data_dir)
+    scores = score_quality(docs, labels.filter("quality = 1")).cache()
+    assert _accuracy(scores, labels, "quality") > 0.95
+    assert scores.join(labels.filter("quality = 0"), "doc_id").filter("held_out and predicted = 1").count() <= 2
+    assert score_quality(docs, labels.limit(0)).select("score").distinct().collect() == [(0.5,)]
+
+
+def test_class_prior():
+    rng = np.random.default_rng(3)
+    draw = lambda n, middle: np.hstack([rng.normal(middle, 1, (n, 2)), np.ones((n, 1))])
+    for share in (0.2, 0.5, 0.9):
+        n = int(4000 * share)
+        assert abs(class_prior(draw(1500, 2.0), np.vstack([draw(n, 2.0), draw(4000 - n, -2.0)])) - share) < 0.05
+
+
 def test_toxicity(spark, data_dir):
     docs, labels = _tables(spark, data_dir)
     scores = score_toxicity(docs, labels).cache()
@@ -44,6 +60,17 @@ def test_disguised_words_are_restored(spark):
     model = character_model(spark.createDataFrame([(text,), (None,)], "text string"))
     assert [restore(w, model) for w in ("g4rden", "gaaaarden", "fl0w3r5", "h-o-u-s-e")] == ["garden", "garden", "flowers", "house"]
     assert character_model(spark.createDataFrame([], "text string")).shape == (27, 27, 27)
+    assert separate("theg4rdenisbeh1nd", model) == ["the", "garden", "is", "behind"] and separate("", model) == []
+
+
+def test_toxic_word_in_a_spaced_out_phrase(spark):
+    # "blorg" is a made-up word that stands for a toxic one.
+    clean = ["you are an early guest in the old garden", "an old house and a river are near", "the guest and you are in a house"] * 40
+    toxic = ["you are an old blorg", "the blorg and a guest", "blorg is in the garden"] * 10
+    docs = spark.createDataFrame(list(enumerate(clean + toxic)) + [(900, "Y O U A R E A N B L O R G"), (901, "Y O U A R E A N G U E S T"), (902, "a b l o r g")], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i >= len(clean))) for i in range(len(clean + toxic))], "doc_id bigint, toxic int")
+    got = {r["doc_id"]: r["predicted"] for r in score_toxicity(docs, labels).filter("doc_id >= 900").collect()}
+    assert got == {900: 1, 901: 0, 902: 1}
 
 
 def test_trigrams_are_counted_across_slices(monkeypatch):

@@ -8,6 +8,10 @@ size; the exact edit distance then decides. A walk that falls out of step early
 its hashes, so they are spread over independent walks: of passages with the largest permitted
 share of words edited, at least ``TARGET_RECALL`` are found, and exact copies always.
 
+Walks drift apart over long texts, so long items are searched by pieces of at most
+``PIECE_WORDS`` words. In a match some piece has no more than its share of the edits; where
+one is found, the whole item is compared around it.
+
 An edit breaks at most q runs of q words. So a window can only match if it keeps enough
 pairs and triples of neighbouring words of the items of its size, and only such windows are
 walked: this filter loses no match. Null and empty texts match nothing, and items of fewer than
@@ -27,6 +31,8 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
 MIN_WORDS = 5
+# Longer items are searched by pieces.
+PIECE_WORDS = 80
 # Share of an item's words that may be edited.
 MAX_EDITS = 0.2
 TARGET_RECALL = 0.99
@@ -58,6 +64,29 @@ def edit_distance(item: np.ndarray, text: np.ndarray) -> int:
     return int(row.min())
 
 
+def whole_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
+    """Fewest word edits between ``item`` and any part of ``text``, and where that part begins."""
+    places = np.arange(len(text) + 1)
+    row = np.zeros(len(text) + 1, dtype=np.int64)
+    for i, word in enumerate(item, 1):
+        below = np.minimum(row + 1, np.concatenate([[i], row[:-1] + (text != word)]))
+        row = np.minimum.accumulate(below - places) + places
+    end = int(row.argmin())
+    # From its end backwards the same part is a beginning.
+    back, places = np.arange(end + 1), np.arange(end + 1)
+    for i, word in enumerate(item[::-1], 1):
+        below = np.minimum(back + 1, np.concatenate([[i], back[:-1] + (text[:end][::-1] != word)]))
+        back = np.minimum.accumulate(below - places) + places
+    return int(row[end]), end - int(back.argmin())
+
+
+def pieces_of(words: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """(place, words) of near-equal pieces; short items are one piece."""
+    n = -(-len(words) // PIECE_WORDS)
+    bounds = [len(words) * i // n for i in range(n + 1)]
+    return [(a, words[a:b]) for a, b in zip(bounds, bounds[1:])]
+
+
 def places_of(hashes: np.ndarray) -> np.ndarray:
     """Places of the hashes in a hashed set."""
     return ((hashes ^ (hashes >> 31)) * 0x2545F4914F6CDD1D >> 40) & (HASHED_PLACES - 1)
@@ -85,31 +114,33 @@ class Index:
         number = lambda w: self.vocabulary.setdefault(w, len(self.vocabulary) + 1)
         self.items = [(i, np.array([number(w) for w in ws], dtype=np.int64)) for i, t in items if len(ws := words_of(t)) >= MIN_WORDS]
         rng = np.random.default_rng(seed)
+        # What is walked: an item's number, the piece's place in it, and the piece's words.
+        self.pieces = [(k, *piece) for k, (_, words) in enumerate(self.items) for piece in pieces_of(words)]
         self.bands = defaultdict(list)
-        for k, (_, words) in enumerate(self.items):
+        for k, (_, _, words) in enumerate(self.pieces):
             self.bands[int(np.log(len(words)) / np.log(1.3))].append(k)
         self.moves, self.places, self.keys, self.held, self.runs = {}, {}, {}, {}, {}
         self.mix = rng.integers(1, 2**62, SAMPLED + 1, dtype=np.int64) | 1
         for band, members in self.bands.items():
             # The walk moves on at every other step, so this many stay inside the shortest item.
-            n = min(len(self.items[k][1]) for k in members)
+            n = min(len(self.pieces[k][2]) for k in members)
             steps = max(SAMPLED, int(1.5 * n))
             self.moves[band] = rng.integers(0, 2, (WALKS, steps, WORD_CLASSES), dtype=np.int8)
             places = [rng.choice(steps, SAMPLED, replace=False) for _ in range(WALKS * REPEATS)]
             self.places[band] = np.sort(np.stack(places), axis=1).reshape(WALKS, REPEATS, SAMPLED)
             table = defaultdict(list)
             for k in members:
-                for key in self.hashes(band, self.items[k][1], np.zeros(1, dtype=np.int64))[0].tolist():
+                for key in self.hashes(band, self.pieces[k][2], np.zeros(1, dtype=np.int64))[0].tolist():
                     table[key].append(k)
             self.keys[band] = table
             self.held[band] = hashed_set([np.fromiter(table, dtype=np.int64, count=len(table))])
-            self.runs[band] = {q: hashed_set([runs_of(self.items[k][1], q) for k in members]) for q in RUNS}
+            self.runs[band] = {q: hashed_set([runs_of(self.pieces[k][2], q) for k in members]) for q in RUNS}
 
     def starts(self, band: int, words: np.ndarray, runs: dict[int, np.ndarray]) -> np.ndarray:
         """Places where a match may begin: what follows holds enough runs of the band's items.
 
         ``runs`` has the places of the text's runs in a hashed set, by their length."""
-        sizes = [len(self.items[k][1]) for k in self.bands[band]]
+        sizes = [len(self.pieces[k][2]) for k in self.bands[band]]
         reach = max(n + int(MAX_EDITS * n) for n in sizes)
         possible = words > 0
         for q in RUNS:
@@ -154,6 +185,7 @@ class Index:
         number = self.vocabulary.get
         words = np.array([number(w, 0) for t in texts for w in t], dtype=np.int64)
         found: list[dict[int, tuple[int, int]]] = [{} for _ in texts]
+        compared: dict[tuple[int, int], list[int]] = defaultdict(list)
         runs = {q: places_of(runs_of(words, q)) for q in RUNS}
         for band in self.bands if len(words) >= max(RUNS) else ():
             starts = self.starts(band, words, runs)
@@ -162,15 +194,30 @@ class Index:
             table, keys = self.keys[band], self.hashes(band, words, starts)
             window, repeat = np.nonzero(self.held[band][places_of(keys)])
             pairs = {(k, s) for s, key in zip(starts[window].tolist(), keys[window, repeat].tolist()) for k in table.get(key, ())}
-            for k, s in sorted(pairs):
+            for piece, s in sorted(pairs):
+                k, place, part = self.pieces[piece]
                 item = self.items[k][1]
                 text = int(np.searchsorted(ends, s, side="right"))
+                begin = int(ends[text]) - len(texts[text])
                 limit = found[text].get(k, (int(MAX_EDITS * len(item)) + 1,))[0]
                 if limit == 0:
                     continue
-                edits = edit_distance(item, words[s : min(s + len(item) + limit, ends[text])])
+                if len(part) == len(item):
+                    edits = edit_distance(item, words[s : min(s + len(item) + limit, ends[text])])
+                else:
+                    # A match begins within ``most`` words of where the piece puts it, and each
+                    # comparison covers twice that, so nearby places need no second one.
+                    most, at = int(MAX_EDITS * len(item)), s - place
+                    if any(abs(at - x) <= most for x in compared[text, k]):
+                        continue
+                    if edit_distance(part, words[s : min(s + 2 * len(part), ends[text])]) > MAX_EDITS * len(part):
+                        continue
+                    compared[text, k].append(at)
+                    low = max(begin, at - 2 * most)
+                    edits, start = whole_match(item, words[low : min(at + len(item) + 3 * most, ends[text])])
+                    s = low + start
                 if edits < limit:
-                    found[text][k] = (edits, s - int(ends[text]) + len(texts[text]))
+                    found[text][k] = (edits, s - begin)
         for best in found:
             yield [{"item_id": self.items[k][0], "start": s, "edits": e} for k, (e, s) in sorted(best.items())]
 

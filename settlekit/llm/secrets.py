@@ -1,12 +1,13 @@
 """Secrets in texts: known shapes, and strings that pass a battery of randomness tests.
 
 Three shapes are always reported: values assigned to a password-like name, access key
-ids, and long hexadecimal strings. Beyond them, every long token that mixes letters and
-digits is tested for randomness in the alphabet of its inferred encoding: a chi-squared
-test of uniform use, a runs test and a serial correlation test. A token is reported as
-``random`` unless the battery rejects it. Rejections are Benjamini-Hochberg controlled
-over the whole corpus within classes of encoding and length, so at most a share ``q`` of
-the tokens cleared as ordinary text are expected to be random strings.
+ids, and long hexadecimal strings. Beyond them, every long token with letters is tested for
+randomness in the alphabet of its inferred encoding: a chi-squared test of uniform use, a
+runs test and a serial correlation test. A token that passes all three may still be ordinary
+text, such as a few words joined by hyphens. So it is reported as ``random`` only if a model
+of the corpus's own text makes it unlikely too. That is Benjamini-Hochberg controlled over
+the whole corpus within classes of encoding and length: at most a share ``q`` of the reported
+tokens are expected to be ordinary text.
 
 A null text counts as empty and has no spans. Repeated rows are each scanned.
 """
@@ -17,6 +18,7 @@ import math
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,9 +46,63 @@ ENCODINGS = (
 PLACES = tuple({c: i for i, c in enumerate(alphabet)} for alphabet in ENCODINGS)
 # p-values are kept in steps of a tenth of a power of ten, down to 10**-12.
 STEPS_PER_POWER, LAST_STEP = 10, 120
+# Tokens with a smaller p-value in the battery are not random.
+LEAST_RANDOM = 1e-3
+# Letters counted at once, which bounds a worker's memory.
+SLICE = 1 << 20
 SPAN = "array<struct<kind:int,start:bigint,end:bigint,cls:int,step:int>>"
 
 
+# Symbols of the text model: 0 for anything that parts words, then a to z, A to Z, and any digit.
+SYMBOLS = 54
+SYMBOL = bytes(
+    c - 96 if 97 <= c <= 122 else c - 38 if 65 <= c <= 90 else 53 if 48 <= c <= 57 else 0 for c in range(256)
+)
+# Letters of Latin-script text, roughly from frequent to rare.
+BY_FREQUENCY = "etaoinshrdlcumwfgypbvkjxqz"
+# What usually follows a word end, small letter, capital or digit, in the same order; counted so many times.
+FOLLOWS = ((0.05, 0.75, 0.15, 0.05), (0.19, 0.8, 0.003, 0.007), (0.19, 0.6, 0.2, 0.01), (0.37, 0.02, 0.01, 0.6))
+FOLLOWS_WEIGHT = 200
+
+
+def _pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    total = np.zeros(SYMBOLS**2, dtype=np.int64)
+    for batch in batches:
+        for text in batch["text"]:
+            for at in range(0, len(text or ""), SLICE):
+                s = f" {text[at : at + SLICE]}" if at == 0 else text[at - 1 : at + SLICE]
+                s = np.frombuffer(s.encode("latin-1", "replace").translate(SYMBOL), dtype=np.uint8).astype(np.int16)
+                total += np.bincount(s[:-1] * SYMBOLS + s[1:], minlength=SYMBOLS**2)
+    yield pd.DataFrame({"pair": np.flatnonzero(total), "n": total[total > 0]})
+
+
+def text_model(docs: DataFrame) -> list[list[float]]:
+    """Log probability of each symbol after another in ordinary text, over all documents.
+
+    A symbol may also follow as if a new word began, since tokens join words without a
+    gap. At most 54 squared counts come to the driver."""
+    rank = {c: i for i, c in enumerate(BY_FREQUENCY)}
+    letters = np.array([1 / (rank[chr(97 + i)] + 3) for i in range(26)])
+    letters /= letters.sum()
+    usual = np.array([np.concatenate([[end], small * letters, large * letters, [digit]]) for end, small, large, digit in FOLLOWS])
+    counts = FOLLOWS_WEIGHT * usual[[0] + [1] * 26 + [2] * 26 + [3]]
+    for pair, n in docs.select("text").mapInPandas(_pairs, "pair int, n bigint").groupBy("pair").agg(F.sum("n")).collect():
+        counts[divmod(pair, SYMBOLS)] += n
+    after = counts / counts.sum(axis=1, keepdims=True)
+    return np.log(0.9 * after + 0.1 * after[0]).tolist()
+
+
+def surprise(token: str, encoding: int, model: list[list[float]]) -> float:
+    """Log of how much likelier a token is as a random string of its encoding than as text.
+
+    For ordinary text this exceeds x with a chance of at most exp(-x)."""
+    symbols = token.encode().translate(SYMBOL)
+    as_text = sum(model[a][b] for a, b in zip(b"\0" + symbols, symbols))
+    # A digit or separator is one of ten or four.
+    as_text -= symbols.count(53) * math.log(10) + symbols.count(0) * math.log(4)
+    return -len(token) * math.log(len(ENCODINGS[encoding])) - math.log(len(ENCODINGS)) - as_text
+
+
 def _two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
@@ -87,7 +143,7 @@ def length_band(n: int) -> int:
     return 0 if n < 28 else min(9, (n // 28).bit_length())
 
 
-def spans_of(text: str | None) -> list[tuple[int, int, int, int, int]]:
+def spans_of(text: str | None, model: list[list[float]]) -> list[tuple[int, int, int, int, int]]:
     """(kind, start, end, class, p-value step) of known shapes and of tested tokens."""
     if not text:
         return []
@@ -97,19 +153,23 @@ def spans_of(text: str | None) -> list[tuple[int, int, int, int, int]]:
     known = [(a, b) for _, a, b, _, _ in found]
     for m in TOKEN.finditer(text):
         token, (a, b) = m[0], m.span()
-        if token.isdigit() or not any(c.isdigit() for c in token) or token.strip("0123456789+/_-") == "":
+        if token.strip("0123456789+/_-") == "":
             continue
         if any(x < b and a < y for x, y in known):
             continue
         encoding, p = battery(token)
-        step = min(LAST_STEP, int(-math.log10(max(p, 1e-300)) * STEPS_PER_POWER))
+        unlike_text = surprise(token, encoding, model) if p >= LEAST_RANDOM else 0.0
+        step = min(LAST_STEP, int(max(0.0, unlike_text) / math.log(10) * STEPS_PER_POWER))
         found.append((3, a, b, encoding * 10 + length_band(b - a), step))
     return sorted(found, key=lambda s: (s[1], s[0], s[2]))
 
 
-def _spans(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for batch in texts:
-        yield pd.Series([[dict(zip(("kind", "start", "end", "cls", "step"), s)) for s in spans_of(t)] for t in batch])
+def _find_spans(model: list[list[float]]):
+    def spans(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            yield pd.Series([[dict(zip(("kind", "start", "end", "cls", "step"), s)) for s in spans_of(t, model)] for t in batch])
+
+    return F.pandas_udf(spans, SPAN)
 
 
 def rejected_steps(counts: list[tuple[int, int, int]], q: float) -> dict[int, int]:
@@ -129,11 +189,11 @@ def rejected_steps(counts: list[tuple[int, int, int]], q: float) -> dict[int, in
 
 
 def _kept(rejected: dict[int, int]):
-    """Filter on one span: known shapes stay, tested tokens stay unless rejected."""
+    """Filter on one span: known shapes stay, and tested tokens where "ordinary text" is rejected."""
     if not rejected:
-        return lambda s: F.lit(True)
+        return lambda s: s["kind"] < 3
     limit = F.create_map(*[F.lit(v) for pair in sorted(rejected.items()) for v in pair])
-    return lambda s: (s["kind"] < 3) | (s["step"] < F.coalesce(limit[s["cls"]], F.lit(LAST_STEP + 1)))
+    return lambda s: (s["kind"] < 3) | (s["step"] >= F.coalesce(limit[s["cls"]], F.lit(LAST_STEP + 1)))
 
 
 def _rejected(spans: DataFrame, q: float) -> dict[int, int]:
@@ -144,7 +204,7 @@ def _rejected(spans: DataFrame, q: float) -> dict[int, int]:
 
 def scan_secrets(docs: DataFrame, q: float = 0.01) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end in code points, end exclusive), one row per document."""
-    found = cut_lineage(docs.select("doc_id", F.pandas_udf(_spans, SPAN)("text").alias("found")), "secret-spans")
+    found = cut_lineage(docs.select("doc_id", _find_spans(text_model(docs))("text").alias("found")), "secret-spans")
     name = F.array(*[F.lit(k) for k in KINDS])
     keep = F.filter("found", _kept(_rejected(found, q)))
     return found.select(
@@ -157,22 +217,23 @@ def redact_secrets(docs: DataFrame, mask: str = "[secret]", q: float = 0.01) ->
     """``docs`` with every secret span of ``text`` replaced by ``mask``; other columns stay.
 
     ``n_chars``, where present, follows the new text."""
-    rejected = _rejected(docs.select(F.pandas_udf(_spans, SPAN)("text").alias("found")), q)
+    model = text_model(docs)
+    rejected = _rejected(docs.select(_find_spans(model)("text").alias("found")), q)
 
     @F.pandas_udf("string")
     def redact(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield pd.Series([masked(t, rejected, mask) for t in batch], dtype=object)
+            yield pd.Series([masked(t, model, rejected, mask) for t in batch], dtype=object)
 
     out = docs.withColumn("text", redact("text"))
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 
 
-def masked(text: str | None, rejected: dict[int, int], mask: str) -> str | None:
+def masked(text: str | None, model: list[list[float]], rejected: dict[int, int], mask: str) -> str | None:
     """``text`` with its spans replaced; overlapping spans become one mask."""
     parts, at = [], 0
-    for kind, start, end, cls, step in spans_of(text):
-        if kind == 3 and step >= rejected.get(cls, LAST_STEP + 1):
+    for kind, start, end, cls, step in spans_of(text, model):
+        if kind == 3 and step < rejected.get(cls, LAST_STEP + 1):
             continue
         if start >= at:
             parts += [text[at:start], mask]

@@ -41,7 +41,7 @@ SAMPLED, REPEATS, WALKS = 3, 4, 16
 # Items searched for in one pass over the documents; more items take more passes.
 ITEMS_PER_PASS = 20_000
 # Words of one class share their random bits.
-WORD_CLASSES = 4096
+WORD_CLASSES = 256
 # Runs of this many neighbouring words are counted before a window is walked.
 RUNS = (2, 3)
 # Hashed sets answer "perhaps" or "surely not"; this many places keep them sparse.

@@ -11,7 +11,13 @@ from settlekit.config import scratch_path
 from settlekit.llm import decontamination, jaccard_join, licenses, packing, quality_classifier, quality_rules, secrets, token_files, toxicity
 
 
+# Text handed to a Python worker at once. Documents differ in length, so a count of rows bounds no memory.
+BATCH_BYTES = 8 << 20
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder. From here on the session hands texts to Python in batches of ``BATCH_BYTES``."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -31,7 +31,6 @@ STANDS_FOR = {
 # Longer tokens are no words.
 MAX_WORD = 40
 PREFIXES = (4, 5, 6)
-MAX_WORD_WEIGHTS = 5_000
 KNOWN_WORDS = 300_000
 # Letters counted at once, which bounds a worker's memory.
 SLICE = 1 << 20
@@ -50,6 +49,9 @@ SIGNS = "".join(chr(b) for b in range(33, 127) if not chr(b).isalnum())
 LEADING = "@$!|(+"
 SPACED = re.compile(r"(?<!\S)(?:[a-z0-9@$!|][ ._*-]){3,}[a-z0-9@$!|](?![a-z0-9])")
 THRICE = re.compile(r"([a-z])\1\1+")
+# Letters that Latin-1 lacks; words with one are scored as they stand.
+FURTHER = re.compile(r"[^\W\x00-\xff]")
+WORD = re.compile(r"\w+")
 
 
 def _slices(texts: Iterable[str | None]) -> Iterator[str]:
@@ -170,6 +172,8 @@ class Reader:
         for m in SPACED.finditer(plain):
             letters = re.sub(r"[ ._*-]", "", m[0])
             tokens.update((letters, *separate(letters, self.model)))
+        if not text.isascii() and FURTHER.search(text):
+            tokens.update(w for w in WORD.findall(text.lower()) if FURTHER.search(w))
         known = self.known
         if len(known) > KNOWN_WORDS:
             known.clear()
@@ -206,8 +210,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, model: np.ndarray, max_trai
     _, p, n = totals[0]
     odds = F.log((F.col("toxic") + 0.5) / (p + 1.0)) - F.log((F.col("clean") + 0.5) / (n + 1.0))
     found = counts.filter("feature <> '' and toxic > 1").withColumn("odds", odds).filter("odds > 1.5")
-    found = found.orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "feature").limit(MAX_WORD_WEIGHTS).collect()
-    weights = {r["feature"]: r["odds"] for r in found if _unlikely(r["toxic"], min(500, r["toxic"] + r["clean"]), p / (p + n)) < 1e-3}
+    # No more features than the bounded training texts have.
+    weights = {r["feature"]: r["odds"] for r in found.collect() if _unlikely(r["toxic"], min(500, r["toxic"] + r["clean"]), p / (p + n)) < 1e-3}
 
     @F.pandas_udf("double")
     def evidence(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:

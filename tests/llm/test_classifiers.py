@@ -73,6 +73,15 @@ def test_toxic_word_in_a_spaced_out_phrase(spark):
     assert got == {900: 1, 901: 0, 902: 1}
 
 
+def test_toxic_word_in_another_script(spark):
+    # The Greek words are ordinary ones; "βλοργκ" is made up and stands for a toxic one.
+    clean, toxic = ["ο κήπος είναι παλιός", "το σπίτι και ο κήπος"] * 40, ["ο βλοργκ είναι εδώ", "το σπίτι, βλοργκ!"] * 15
+    docs = spark.createDataFrame(list(enumerate(clean + toxic)) + [(900, "Βλοργκ και κήπος"), (901, "ο κήπος και το σπίτι")], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i >= len(clean))) for i in range(len(clean + toxic))], "doc_id bigint, toxic int")
+    got = {r["doc_id"]: r["predicted"] for r in score_toxicity(docs, labels).filter("doc_id >= 900").collect()}
+    assert got == {900: 1, 901: 0}
+
+
 def test_trigrams_are_counted_across_slices(monkeypatch):
     monkeypatch.setattr(toxicity, "SLICE", 50)
     texts = ["ab", None, "", "the garden " * 30, "x" * 120, "end"]

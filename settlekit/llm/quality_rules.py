@@ -2,10 +2,10 @@
 
 A document's histogram of character classes and its histogram of common words are
 compared with references of each language by Jensen-Shannon distance. The references
-are averages over all documents of a language, so they follow the corpus. A document
-passes if its histograms are close to those of at least one language; each comparison
-needs a minimum length, below which it does not speak against a document. Nor does it
-where the document's own language is too rare in the corpus to have a reference.
+are averages over all documents of a language, so they follow the corpus. Every language
+has one, however rare. A document passes if its histograms are close to those of at least
+one language; each comparison needs a minimum length, below which it does not speak
+against a document.
 
 A null text counts as empty: no words, so the base rule fails. Every input row gives one
 output row. Everything runs as column expressions.
@@ -29,6 +29,9 @@ COMMON_WORDS = (
 # Classes of characters; the others are white space, and letters that are not capitals.
 CLASSES = ("[A-ZÀ-ÖØ-Þ]+", "[0-9]+", r"[.,;:'\"()?!-]+", r"[#*$%&|<>@^~=+/\\_{}\[\]]+")
 
+# Languages whose references are written into the plan, at most; it grows with each.
+MAX_CONSTANTS = 100
+
 
 def words_of(text: Column) -> Column:
     """Words between ASCII white space; none for an empty or null text."""
@@ -39,7 +42,7 @@ def _histograms(docs: DataFrame) -> DataFrame:
     """Word statistics, then shares of character classes and of common words."""
     common = sorted(set(COMMON_WORDS.split()))
     text = F.coalesce("text", F.lit(""))
-    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    lang = F.coalesce("lang", F.lit("")) if "lang" in docs.columns else F.lit("")
     d = docs.select("doc_id", lang.alias("lang"), text.alias("text"), words_of(F.col("text")).alias("w"))
     lines = F.filter(F.split("text", "\n"), lambda line: F.length(F.regexp_replace(line, SPACE, "")) > 0)
     windows = F.when(F.size("w") >= 5, F.transform(F.sequence(F.lit(0), F.size("w") - 5), lambda i: F.xxhash64(*[F.get("w", i + k) for k in range(5)])))
@@ -88,20 +91,19 @@ def _distance(twice: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), twice / 2))
 
 
-def _class_distance(reference: list[float]) -> Column:
+def _class_distance(reference: list[Column]) -> Column:
     """Distance (0 to 1) of the class histogram from a language's."""
-    return _distance(sum(_js_terms(F.col("classes")[i] / F.col("n"), F.lit(q)) for i, q in enumerate(reference)))
+    return _distance(sum(_js_terms(F.col("classes")[i] / F.col("n"), q) for i, q in enumerate(reference)))
 
 
-def _word_distance(reference: dict[str, float]) -> Column:
+def _word_distance(shares: Column) -> Column:
     """Distance of the common-word histogram from a language's.
 
     A reference word that the document lacks adds its whole share, so only the
     document's own words are looked up."""
-    shares = F.create_map(*[F.lit(x) for pair in sorted(reference.items()) for x in pair])
 
     def add(total: Column, w: Column) -> Column:
-        p, q = w["n"] / F.col("n_common"), F.coalesce(shares[w["word"]], F.lit(0.0))
+        p, q = w["n"] / F.col("n_common"), F.coalesce(F.try_element_at(shares, w["word"]), F.lit(0.0))
         return total + _js_terms(p, q) - q
 
     return _distance(F.aggregate("commons", F.lit(1.0), add))
@@ -119,23 +121,36 @@ def apply_quality_rules(
     ``base_failed``: fewer than 10 words, or over a fifth of the words lie in five-word
     windows that occur more than once. ``class_distance`` and ``word_distance`` are to the
     nearest language reference, null below ``min_chars`` characters or ``min_common``
-    common words, and for languages without a reference. ``kept``: neither the base rule nor a distance speaks against it.
+    common words. ``kept``: neither the base rule nor a distance speaks against it.
     """
     h = cut_lineage(_histograms(docs), "quality-histograms")
     long_enough, worded = F.col("n") >= min_chars, F.col("n_common") >= min_common
-    code = F.coalesce("lang", F.lit(""))
-    # References are kept for languages with at least a hundredth of the documents: 100 at most.
-    means = [F.avg(F.when(long_enough, F.col("classes")[i] / F.col("n"))).alias(f"c{i}") for i in range(len(CLASSES) + 2)]
-    by_lang = h.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"), F.count_if(long_enough).alias("long"), F.count_if(worded).alias("worded"), *means)
-    by_lang = by_lang.orderBy(F.desc("docs"), "lang").limit(100).collect()
-    total = sum(r["docs"] for r in by_lang)
-    used = [r for r in by_lang if 100 * r["docs"] >= total]
+    n_classes = len(CLASSES) + 2
+    mean = F.array(*[F.avg(F.when(long_enough, F.col("classes")[i] / F.col("n"))) for i in range(n_classes)])
+    by_lang = h.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"), F.count_if(long_enough).alias("long"), F.count_if(worded).alias("worded"), mean.alias("mean"))
     words = h.filter(worded).select("lang", "n_common", F.explode("commons").alias("w"))
     words = words.groupBy("lang", "w.word").agg(F.sum(F.col("w.n") / F.col("n_common")).alias("share"))
-    words = words.filter(code.isin([r["lang"] or "" for r in used])).collect()
-    with_classes, with_words = ([r["lang"] or "" for r in used if r[c]] for c in ("long", "worded"))
-    classes = [_class_distance([r[f"c{i}"] for i in range(len(means))]) for r in used if r["long"]]
-    commons = [_word_distance({w["word"]: w["share"] / r["worded"] for w in words if w["lang"] == r["lang"]}) for r in used if r["worded"]]
+    # Frequent languages become constants of the plan; the others are compared from a table.
+    largest = by_lang.orderBy(F.desc("docs"), "lang").limit(MAX_CONSTANTS).collect()
+    total = sum(r["docs"] for r in largest)
+    frequent = [r for r in largest if 100 * r["docs"] >= total]
+    is_frequent = F.col("lang").isin([r["lang"] for r in frequent])
+    shares = words.filter(is_frequent).orderBy("lang", "word").collect()
+    classes = [_class_distance([F.lit(q) for q in r["mean"]]) for r in frequent if r["long"]]
+    commons = [
+        _word_distance(F.create_map(*[F.lit(x) for w in shares if w["lang"] == r["lang"] for x in (w["word"], w["share"] / r["worded"])]))
+        for r in frequent if r["worded"]
+    ]
+    if len(frequent) < len(largest) or len(largest) == MAX_CONSTANTS:
+        maps = words.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("word", "share"))).alias("shares"))
+        rare = by_lang.filter(~is_frequent).join(maps, "lang", "left").select(
+            F.when(F.col("long") > 0, F.col("mean")).alias("mean"),
+            F.transform_values("shares", lambda _, share: share / F.col("worded")).alias("shares"),
+        )
+        h = h.crossJoin(F.broadcast(rare.agg(F.collect_list(F.struct("mean", "shares")).alias("rare"))))
+        each = lambda distance: F.array_min(F.transform("rare", distance))
+        classes.append(each(lambda r: F.when(r["mean"].isNotNull(), _class_distance([r["mean"][i] for i in range(n_classes)]))))
+        commons.append(each(lambda r: F.when(r["shares"].isNotNull(), _word_distance(r["shares"]))))
 
     def nearest(distances: list[Column], enough: Column) -> Column:
         return F.when(enough, F.array_min(F.array(*distances))) if distances else F.lit(None).cast("double")
@@ -144,8 +159,8 @@ def apply_quality_rules(
     out = h.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"),
-        nearest(classes, long_enough & code.isin(with_classes)).alias("class_distance"),
-        nearest(commons, worded & code.isin(with_words)).alias("word_distance"),
+        nearest(classes, long_enough).alias("class_distance"),
+        nearest(commons, worded).alias("word_distance"),
     )
     near = (F.coalesce("class_distance", F.lit(0.0)) <= max_class_distance) & (F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance)
     return out.withColumn("kept", ~F.col("base_failed") & near)

@@ -147,6 +147,22 @@ def test_split_running_sums_match_serial_model(spark):
     _check_against_model(spark, catalogue, values, hot_rows=0, bucket_width=8000, finish_rows=0)
 
 
+def test_running_sums_move_rows_once(spark, capsys):
+    from settlekit.operators.prefix import running_sum
+
+    rows = [(k, i * 3, i % 7) for i in range(40) for k in ("a", None)]
+    df = spark.createDataFrame(rows, "k string, seq bigint, v bigint")
+    for inclusive in (True, False):
+        run = running_sum(df, ["k"], "seq", "v", "total", inclusive=inclusive, bucket_width=10)
+        assert run.columns == ["k", "seq", "v", "total"]
+        assert {(r["k"], r["seq"]): r["total"] for r in run.collect()} == {
+            (k, seq): sum(v for k2, s, v in rows if k2 == k and (s < seq or inclusive and s == seq)) for k, seq, _ in rows
+        }
+    # A join with the sums of earlier buckets would move all rows once more.
+    run.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 @settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.integers(min_value=0, max_value=10**6))
 def test_hypothesis_contests(spark, seed):

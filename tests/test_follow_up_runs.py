@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import serial_model as M
 from settlekit import schemas
+from settlekit.plans import settle as settle_plan
 from settlekit.plans.billing import undercharged_orders
 from settlekit.plans.daily import settle_by_day
 from settlekit.plans.replay import double_charge_impact, mended_outcomes, settle_mended
@@ -91,7 +92,9 @@ def test_currency_exposure_and_rate_coverage(settled):
     assert found[0, None] == (2, 0, 0.0) and found[0, "USD"] == (2, 0, 0.0) and found[1, "EUR"] == (1, 1, 1.0)
 
 
-def test_daily_runs_equal_one_settlement_in_order_of_days(spark, tmp_path):
+def test_daily_runs_equal_one_settlement_in_order_of_days(spark, tmp_path, monkeypatch):
+    priced = []
+    monkeypatch.setattr(settle_plan, "price_lines", lambda *a, price=settle_plan.price_lines: priced.append(a) or price(*a))
     catalogue, values = _random_cases(5, 40)
     day = lambda i: i * 7 % 3
     rids = {i: f"r{i % 50}" for i in range(len(values))}
@@ -105,6 +108,8 @@ def test_daily_runs_equal_one_settlement_in_order_of_days(spark, tmp_path):
     spark.createDataFrame([("71", "twice")], "id string, rid string").write.parquet(f"{folder}/results/run=20260303")
     got = settle_by_day(inp, folder).collect()
     assert sorted(entered_runs(spark, folder)) == ["20260302", "20260303", "20260304"]
+    # Both days of the second call were priced at once.
+    assert len(priced) == 2
     envelope = [
         {"key": rids[i], "value": v, "partition": 0, "offset": day(i) * 10_000 + i, "timestamp": T0 + dt.timedelta(minutes=1)} for i, v in enumerate(values)
     ]

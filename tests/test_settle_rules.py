@@ -147,6 +147,24 @@ def test_split_running_sums_match_serial_model(spark):
     _check_against_model(spark, catalogue, values, hot_rows=0, bucket_width=8000, finish_rows=0)
 
 
+def test_spans_of_the_order_match_serial_service(spark):
+    from settlekit.operators.allocation import allocate
+
+    rng = random.Random(5)
+    stock = {c: rng.randint(0, 60) for c in range(12)}
+    wants = {seq * 7: {c: rng.randint(0, 3) for c in rng.sample(range(12), rng.randint(1, 3))} for seq in range(600)}
+    left, expect = dict(stock), {}
+    for seq, lines in wants.items():
+        expect[seq] = all(n <= left[c] for c, n in lines.items())
+        for c, n in lines.items():
+            left[c] -= n * expect[seq]
+    orders = spark.createDataFrame([(seq,) for seq in wants], "seq bigint")
+    demand = spark.createDataFrame([(seq, c, n) for seq, ls in wants.items() for c, n in ls.items()], "seq bigint, commodity_id bigint, demand bigint")
+    opening = spark.createDataFrame(list(stock.items()), "commodity_id bigint, stock bigint")
+    got = allocate(orders, demand, opening, finish_rows=60, span_rows=400)
+    assert {r["seq"]: r["accepted"] for r in got.collect()} == expect
+
+
 def test_running_sums_move_rows_once(spark, capsys):
     from settlekit.operators.prefix import running_sum
 

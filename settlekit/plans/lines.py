@@ -162,10 +162,19 @@ def stock_check(requests: DataFrame, commodity: DataFrame) -> DataFrame:
 
 
 def commodity_demand(requests: DataFrame, commodity: DataFrame) -> DataFrame:
-    ls = _settleable_lines(requests)
-    per = ls.groupBy("commodity_id").agg(
-        F.count_distinct("seq").cast("bigint").alias("orders"), F.sum("number").cast("bigint").alias("requested")
+    """Orders that name each commodity and units they want of it, with its stock.
+
+    Each order adds one row per line and one per commodity it names, so no task has to
+    remember which orders it has counted."""
+    recs = O.decoded_records(requests).filter(F.col("valid") & ~F.col("negative"))
+    row = lambda commodity, number, orders: F.struct(
+        commodity.alias("commodity_id"), number.cast("bigint").alias("number"), F.lit(orders).cast("bigint").alias("orders")
+    )
+    named = F.array_distinct(F.transform("items", lambda x: x["commodity_id"]))
+    asks = F.concat(
+        F.transform("items", lambda x: row(x["commodity_id"], x["number"], 0)), F.transform(named, lambda x: row(x, F.lit(0), 1))
     )
+    per = recs.select(F.inline(asks)).groupBy("commodity_id").agg(F.sum("orders").alias("orders"), F.sum("number").alias("requested"))
     j = per.join(_catalogue(commodity), "commodity_id", "left")
     stock = F.when(F.col("_found"), F.col("_inventory")).cast("bigint")
     return j.select(

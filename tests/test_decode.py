@@ -90,3 +90,13 @@ def test_copies_count_once(spark):
     rows = [("r1", m, 0, 5, T0), ("r1", m, 0, 5, T0), ("r2", m, 1, 5, T0)]
     df = spark.createDataFrame(rows, schemas.ENVELOPE)
     assert O.decode_orders(df).count() == 2
+
+
+def test_only_messages_of_repeated_records_move(spark, tmp_path):
+    at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(f"r{i}", "{}", i % 2, i, at) for i in range(20)]
+    spark.createDataFrame(rows + rows[:3] + rows[:1], schemas.ENVELOPE).write.parquet(str(tmp_path / "topic"))
+    distinct = O.distinct_requests(spark.read.parquet(str(tmp_path / "topic")))
+    assert sorted(r["key"] for r in distinct.collect()) == sorted(r[0] for r in rows)
+    plan = distinct._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and plan.index("Aggregate") < plan.index("LeftSemi")

@@ -58,3 +58,22 @@ def test_prices(topic):
     ]
     assert found(L.order_union_total(*topic), "union_total", "complete") == [(0, D(300), True), (1, D(0), False), (2, D(-120), True)]
     assert found(L.convert_payment(*topic), "paid") == [(0, D(25))]
+
+
+def test_demand_counts_an_order_once(topic):
+    demand = L.commodity_demand(*topic[:2])
+    rows = {tuple(r) for r in demand.select("commodity_id", "orders", "requested", "found", "stock").collect()}
+    assert rows == {(1, 1, 2, True, 5), (2, 1, 4, True, 3), (3, 1, 1, True, 10), (99, 1, 1, False, None)}
+    # Counting distinct orders would keep every order of a task in memory.
+    assert "count(distinct" not in demand._jdf.queryExecution().analyzed().toString()
+
+
+def test_sales_count_an_order_once(topic):
+    from settlekit.plans.reports import commodity_sales
+    from settlekit.plans.settle import settle
+
+    requests, _, rates = topic
+    catalogue = requests.sparkSession.createDataFrame([(1, D("10.00"), "USD", 5), (2, D("100.00"), "JPY", 4)], schemas.COMMODITY)
+    sales = commodity_sales(settle(requests, catalogue, rates))
+    assert {tuple(r) for r in sales.collect()} == {(1, 1, 2, D(240)), (2, 1, 4, D(60))}
+    assert "count(distinct" not in sales._jdf.queryExecution().analyzed().toString()

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlekit import schemas
-from settlekit.config import broadcast_if_small
+from settlekit.config import broadcast_if_small, cut_lineage
 from settlekit.functions import money
+from settlekit.operators.marks import marked, pack_set
 from settlekit.plans.settle import Settlement
 from settlekit.sources import rates as R
 from settlekit.sources.commodity import commodity_scan
@@ -48,11 +49,14 @@ def double_charges(s: Settlement) -> DataFrame:
 
     Repeats are found by partial aggregation on the digest, and only orders that have
     any are joined back, so an order sent very often needs no task of its own."""
-    content = s.records.select("seq", "time", order_digest("rid", "user_id", "initiator", "time").alias("_order"))
-    accepted = s.accepted().drop("time").join(content, "seq")
+    charged = marked(s.records, pack_set(s.accepted(), "charged")).filter("charged")
+    content = charged.select("seq", "partition", "offset", order_digest("rid", "user_id", "initiator", "time").alias("_order"))
     first = F.min(F.struct("seq", "partition", "offset")).alias("_first")
-    repeated = accepted.groupBy("_order").agg(first, F.count("*").alias("_n")).filter("_n > 1").drop("_n")
-    return accepted.join(repeated, "_order").filter(F.col("seq") > F.col("_first.seq")).select(
+    repeated = content.groupBy("_order").agg(first, F.count("*").alias("_n")).filter("_n > 1").drop("_n")
+    repeated = broadcast_if_small(cut_lineage(repeated, "repeated-orders"))
+    repeats = content.join(repeated, "_order").filter(F.col("seq") > F.col("_first.seq")).select("seq", "_first")
+    repeats = cut_lineage(repeats, "repeats")
+    return marked(s.accepted(), pack_set(repeats, "repeat")).filter("repeat").join(repeats, "seq").select(
         "partition", "offset", "rid", "user_id", "initiator", "result_id", "paid",
         F.col("_first.partition").alias("first_partition"), F.col("_first.offset").alias("first_offset"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from settlekit import schemas
 from settlekit.config import cut_lineage
 from settlekit.operators import orders as O
+from settlekit.operators.marks import marked, pack_set
 from settlekit.plans.billing import double_charges
 from settlekit.plans.settle import OUTCOME_COLUMNS, Settlement, settle_records
 from settlekit.sources import rates as R
@@ -62,8 +63,8 @@ def double_charge_impact(s: Settlement) -> DataFrame:
 
     All other records are settled again from the same opening stock, and both outcomes
     stand side by side where status or reason differ."""
-    repeats = cut_lineage(double_charges(s).select("partition", "offset"), "double-charges")
-    rest = cut_lineage(s.records.join(repeats, ["partition", "offset"], "left_anti").select(*s.records.columns), "charged-once")
+    repeats = s.records.select("seq", "partition", "offset").join(double_charges(s), ["partition", "offset"], "left_semi")
+    rest = marked(s.records, pack_set(repeats, "repeat")).filter("not repeat").drop("repeat")
     without = settle_records(rest, s.catalogue, s.last_id).outcomes
     without = without.select("seq", *[F.col(c).alias(f"{c}_without") for c in ("status", "reason", "paid")])
     differs = (F.col("status") != F.col("status_without")) | ~F.col("reason").eqNullSafe(F.col("reason_without"))

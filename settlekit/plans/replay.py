@@ -21,7 +21,7 @@ def replay_outage(s: Settlement, rate_documents: DataFrame) -> Settlement:
     They meet the stock and totals that ``s`` left, and result ids continue after its own.
     Records without later rates stay errors."""
     failed = s.outcomes.filter(F.col("reason") == schemas.RATES_UNAVAILABLE).select("seq")
-    records = s.records.join(failed, "seq", "left_semi").drop("valid_from", "usable", "init_rate", *R.RATE_COLUMNS)
+    records = marked(s.records, pack_set(failed, "failed")).filter("failed").drop("failed", "valid_from", "usable", "init_rate", *R.RATE_COLUMNS)
     records = cut_lineage(R.with_buyer_rate(R.next_usable(records, rate_documents)), "replayed-records")
     return _settle_after(s, records)
 

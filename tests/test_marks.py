@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from settlekit import schemas
 from settlekit.operators.marks import marked, pack
+from settlekit.plans.reports import allocate_stock
 from settlekit.plans.settle import settle
 from test_settle_rules import CATALOGUE, STANDARD, T0, order, rates_df, requests_df
 
@@ -32,3 +33,12 @@ def test_large_tables_stay_in_place(spark, capsys):
         assert {tuple(r) for r in failed} == {("unknown_initiator", values[2]), ("malformed", values[3])}
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_stock_decisions_are_read_off_the_outcomes(spark, capsys):
+    values = [order("RMB", [(1, 1)]), order("RMB", [(1, 99)]), order("GBP", [(3, 1)]), order("RMB", [(99, 1)]), order("RMB", [(1, -1)]), "{bad"]
+    s = settle(requests_df(spark, values), spark.createDataFrame(CATALOGUE, schemas.COMMODITY), rates_df(spark, [(T0, STANDARD)]))
+    decided = allocate_stock(s)
+    decided.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert [r["accepted"] for r in decided.orderBy("offset", "partition").collect()] == [True, False, False, False]

@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.config import cut_lineage
+from settlekit.operators.lookup import HOT_ROWS, look_up
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every neighbour above a node to the smallest member of its surroundings."""
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+def _large_star(edges: DataFrame, hot_rows: int) -> DataFrame:
+    """Connect every node to the smallest neighbour of its smaller neighbours (here a > b).
+
+    Most nodes end up next to the smallest one of their component, which has no smaller
+    neighbour itself and keeps them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m")).withColumnRenamed("a", "b")
+    return look_up(edges, least, "b", hot_rows).select("a", F.coalesce("m", "b").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -26,12 +29,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Smallest reachable node for every node that has a link to another node.
 
     ``edges`` has two columns of one orderable type; direction, repeats, self links and
     rows with a null do not matter. Returns ``node`` and ``component``, without the
-    nodes that are their own smallest (their component is the node itself).
+    nodes that are their own smallest (their component is the node itself). The links of a
+    node with ``hot_rows`` links or more are not gathered in one task.
     """
     a, b = edges.columns[:2]
     start = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"), F.col(a).isNull().alias("x"), F.col(b).isNull().alias("y"))
@@ -42,4 +46,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if tuple(found) == state:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component"))
         state = tuple(found)
-        now = cut_lineage(_small_star(_large_star(now)), "links")
+        now = cut_lineage(_small_star(_large_star(now, hot_rows)), "links")

@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from settlekit import schemas
 from settlekit.config import broadcast_if_small, cut_lineage
 from settlekit.operators import orders as O
 from settlekit.operators.components import connected_components
+from settlekit.operators.lookup import HOT_ROWS, look_up
 from settlekit.plans.lines import commodity_demand
 from settlekit.plans.topic import arrival_sequence
 
@@ -50,34 +52,28 @@ def co_ordered_pairs(requests: DataFrame, min_orders: int = 2) -> DataFrame:
     )
 
 
-def contention_groups(requests: DataFrame, commodity: DataFrame) -> DataFrame:
+def contention_groups(requests: DataFrame, commodity: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Connected components of valid, non-negative records linked through contended
     commodities (found in the catalogue, requested beyond stock).
 
     The groups are the connected components of the record-commodity graph, whose number
-    of steps grows with the logarithm of the longest chain.
+    of steps grows with the logarithm of the longest chain. Most records can be in one group
+    or name one commodity; those with ``hot_rows`` records or more are spread over many tasks.
     """
     demand = commodity_demand(requests, commodity)
-    contended = demand.filter(F.col("found") & (F.col("requested") > F.col("stock"))).select("commodity_id")
+    contended = demand.filter(F.col("found") & (F.col("requested") > F.col("stock"))).select("commodity_id", F.lit(True).alias("contended"))
     recs = O.decoded_records(requests).filter(F.col("valid") & ~F.col("negative"))
-    edges = recs.select("seq", F.explode(F.array_distinct(F.transform("items", lambda x: x["commodity_id"]))).alias("commodity_id"))
-    edges = cut_lineage(edges.join(broadcast_if_small(contended), "commodity_id", "left_semi"), "contention-edges")
+    named = recs.select("seq", F.explode(F.array_distinct(F.transform("items", lambda x: x["commodity_id"]))).alias("commodity_id"))
+    edges = look_up(cut_lineage(named, "named-commodities"), cut_lineage(contended, "contended"), "commodity_id", hot_rows).filter("contended")
     # Positions are not negative, so commodities take the numbers below zero.
-    found = connected_components(edges.select("seq", (F.lit(-(2**31) - 1) - F.col("commodity_id")).alias("commodity")))
-    members = found.filter("node >= 0").select(F.col("node").alias("seq"), "component")
-    first = members.groupBy("component").agg(F.min("seq").alias("label"))
-    labels = members.join(first, "component").select("seq", "label")
-    sizes = labels.groupBy("label").agg(F.count("*").cast("bigint").alias("size")).filter(F.col("size") >= 2)
-    grouped = labels.join(sizes, "label")
-    keyed = recs.select("seq", "partition", "offset")
-    ranks = arrival_sequence(requests).select(
-        F.col("partition").alias("_p"), F.col("offset").alias("_o"), F.col("seq").alias("group_id")
-    )
-    heads = keyed.join(ranks, (keyed["partition"] == ranks["_p"]) & (keyed["offset"] == ranks["_o"])).select(
-        F.col("seq").alias("label"), "group_id"
-    )
-    return (
-        grouped.join(heads, "label")
-        .join(keyed, "seq")
-        .select("partition", "offset", "group_id", "size")
+    found = connected_components(edges.select("seq", (F.lit(-(2**31) - 1) - F.col("commodity_id")).alias("commodity")), hot_rows)
+    members = found.filter("node >= 0")
+    groups = members.groupBy("component").agg(F.min("node").alias("first"), F.count("*").cast("bigint").alias("size")).filter("size >= 2")
+    ranks = arrival_sequence(requests).select(O.position(F.col("partition"), F.col("offset"), schemas.TOPIC_PARTITIONS).alias("first"), F.col("seq").alias("group_id"))
+    groups = cut_lineage(groups.join(ranks, "first").select("component", "group_id", "size"), "contention-groups")
+    return look_up(members, groups, "component", hot_rows).filter("size is not null").select(
+        (F.col("node") % schemas.TOPIC_PARTITIONS).cast("int").alias("partition"),
+        F.expr(f"node div {schemas.TOPIC_PARTITIONS}").alias("offset"),
+        "group_id",
+        "size",
     )
